@@ -90,3 +90,28 @@ def assembled_page_features(judged: DataFrame, dictionary: DataFrame) -> DataFra
     numbers = [F.coalesce(F.col(c), F.lit(0.0)) for c in PAGE_NUMERIC]
     features = F.concat(onehot(F.col("category_id"), F.col("k")), F.array(*numbers))
     return rows.select("urlid", features.alias("features"), "label")
+
+
+def category_label_rates(judged: DataFrame, column: str = "alchemy_category") -> DataFrame:
+    """Per category (null forms its own row): n, positives, rate = positives / n and the
+    share of all rows."""
+    counts = judged.groupBy(F.col(column).alias("category")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).cast("bigint").alias("positives"))
+    total = counts.agg(F.sum("n").alias("_total"))
+    # total is a single row.
+    return counts.crossJoin(F.broadcast(total)).select(
+        "category", "n", "positives", (F.col("positives") / F.col("n")).alias("rate"),
+        (F.col("n") / F.col("_total")).alias("share"))
+
+
+def index_with_unseen(train: DataFrame, test: DataFrame, column: str = "alchemy_category") -> DataFrame:
+    """Frequency index fitted on train pages, applied to test pages: urlid, category, index
+    (K for a null category or one not seen in train) and a one-hot list of K + 1 slots."""
+    index = frequency_index(train, column)
+    k = index.agg(F.count(F.lit(1)).alias("k"))
+    lookup = index.select(F.col("category").alias("_c"), F.col("index").alias("_i"))
+    rows = test.join(lookup, test[column] == lookup["_c"], "left").crossJoin(F.broadcast(k))
+    idx = F.coalesce(F.col("_i"), F.col("k")).cast("int")
+    return rows.select("urlid", F.col(column).alias("category"), idx.alias("index"),
+                       onehot(idx, F.col("k") + 1).alias("onehot"))

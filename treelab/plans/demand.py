@@ -208,15 +208,25 @@ def demand_nodes(spark: SparkSession, run: DemandRun) -> DataFrame:
     return write_table(spark.createDataFrame(rows, schema), f"{run.out_dir}/nodes")
 
 
-def importance_from_nodes(nodes: DataFrame, names: list[str], count_col: str = "n_train") -> DataFrame:
+def importance_from_nodes(nodes: DataFrame, names: list[str], count_col: str = "n_train",
+                          feature_col: str = "feature") -> DataFrame:
     """Share of the tree's total impurity reduction (gain times rows) from splits on each slot."""
     spark = nodes.sparkSession
     slots = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "slot int, name string")
     internal = nodes.where(~F.col("is_leaf"))
-    per_slot = internal.groupBy(F.col("feature").alias("slot")).agg(
+    per_slot = internal.groupBy(F.col(feature_col).alias("slot")).agg(
         F.sum(F.col("gain") * F.col(count_col)).alias("_red"))
     total = internal.agg(F.sum(F.col("gain") * F.col(count_col)).alias("_total"))
     # total is one row; slots has one row per feature slot.
     joined = slots.join(per_slot, "slot", "left").crossJoin(F.broadcast(total))
     share = F.when(F.col("_total") > 0, F.coalesce(F.col("_red"), F.lit(0.0)) / F.col("_total")).otherwise(0.0)
     return joined.select("slot", "name", share.alias("importance"))
+
+
+def profile_baseline(current: DataFrame) -> DataFrame:
+    """Per (workingday, hr) group of current records with a known cnt: n, mean cnt and the
+    rmse of predicting the group mean (a null workingday is its own group)."""
+    rows = current.where(F.col(HOUR_LABEL).isNotNull())
+    return rows.groupBy("workingday", "hr").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(HOUR_LABEL).alias("mean_cnt"),
+        F.stddev_pop(HOUR_LABEL).alias("rmse"))
