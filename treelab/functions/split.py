@@ -36,3 +36,20 @@ def keyed_split(df: DataFrame, keys: Sequence[str], seed: int = 42,
     """(train, test) halves of df, chosen by key hash."""
     side = split_side(seed, keys, weights)
     return df.where(side == "train"), df.where(side == "test")
+
+
+# The keyed split of distinct instants in SQL, seed 42, weights 7 and 3.
+HOUR_KEYED_SPLIT_SQL = """
+SELECT instant,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(instant AS VARCHAR)), 1, 8))::BIGINT % 10000 < 7000
+            THEN 'train' ELSE 'test' END AS side
+FROM (SELECT DISTINCT instant FROM bike_hours)
+"""
+
+# The keyed split of distinct urlids in SQL, seed 42, weights 7 and 3.
+PAGE_KEYED_SPLIT_SQL = """
+SELECT urlid,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(urlid AS VARCHAR)), 1, 8))::BIGINT % 10000 < 7000
+            THEN 'train' ELSE 'test' END AS side
+FROM (SELECT DISTINCT urlid FROM site_pages)
+"""

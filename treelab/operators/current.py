@@ -79,3 +79,29 @@ def merge_hour_records(spark: SparkSession, deliveries: DataFrame, table_path: s
 
 def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     return merge_into_table(spark, deliveries.select(*PAGE_RECORD_COLUMNS), table_path, current_pages)
+
+
+# The current hourly records in SQL: latest loaded_at per (station_id, trimmed dteday, hr),
+# ties by greater instant, rows without an hour left out.
+CURRENT_HOUR_RECORDS_SQL = """
+SELECT instant, dteday, season, yr, mnth, hr, holiday, weekday, workingday, weathersit, temp, atemp,
+       hum, windspeed, casual, registered, cnt, station_id, loaded_at
+FROM (
+    SELECT * REPLACE (trim(dteday) AS dteday),
+           row_number() OVER (PARTITION BY station_id, trim(dteday), hr
+                              ORDER BY loaded_at DESC, instant DESC) AS rn
+    FROM bike_hours WHERE hr IS NOT NULL
+) WHERE rn = 1
+"""
+
+# The current pages in SQL: the crawl with the greatest fetched_at per urlid.
+CURRENT_PAGES_SQL = """
+SELECT url, urlid, boilerplate, alchemy_category, alchemy_category_score, avglinksize,
+       commonlinkratio_1, commonlinkratio_2, commonlinkratio_3, commonlinkratio_4, compression_ratio,
+       embed_ratio, framebased, frame_tag_ratio, has_domain_link, html_ratio, image_ratio, is_news,
+       lengthy_link_domain, linkwordscore, news_front_page, non_markup_alphanum_characters,
+       number_of_links, numwords_in_url, parametrized_link_ratio, spelling_errors_ratio, label, fetched_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY urlid ORDER BY fetched_at DESC) AS rn FROM site_pages
+) WHERE rn = 1
+"""

@@ -115,3 +115,33 @@ def index_with_unseen(train: DataFrame, test: DataFrame, column: str = "alchemy_
     idx = F.coalesce(F.col("_i"), F.col("k")).cast("int")
     return rows.select("urlid", F.col(column).alias("category"), idx.alias("index"),
                        onehot(idx, F.col("k") + 1).alias("onehot"))
+
+
+def _judged_pages_sql() -> str:
+    from treelab.operators.current import CURRENT_PAGES_SQL
+    return f"judged AS (SELECT * FROM ({CURRENT_PAGES_SQL}) WHERE label IN (0, 1))"
+
+
+# The category dictionary in SQL: ids in ascending text order over all rows.
+CATEGORY_DICTIONARY_SQL = """
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS id, n_rows
+FROM (SELECT alchemy_category AS category, count(*) AS n_rows
+      FROM site_pages WHERE alchemy_category IS NOT NULL GROUP BY 1)
+"""
+
+# The frequency index of categories among current judged pages, in SQL.
+FREQUENCY_INDEX_SQL = f"""
+WITH {_judged_pages_sql()}
+SELECT category, n_pages, CAST(row_number() OVER (ORDER BY n_pages DESC, category) - 1 AS INTEGER) AS "index"
+FROM (SELECT alchemy_category AS category, count(*) AS n_pages
+      FROM judged WHERE alchemy_category IS NOT NULL GROUP BY 1)
+"""
+
+# Share of lasting pages per category among current judged pages, in SQL.
+CATEGORY_LABEL_RATES_SQL = f"""
+WITH {_judged_pages_sql()}
+SELECT category, n, positives, CAST(positives AS DOUBLE) / n AS rate, CAST(n AS DOUBLE) / sum(n) OVER () AS share
+FROM (SELECT alchemy_category AS category, count(*) AS n,
+             CAST(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives
+      FROM judged GROUP BY 1)
+"""

@@ -87,3 +87,39 @@ def binned_counts(df: DataFrame, score: str, label: str = "label", groups: Seque
     return joined.groupBy(*groups, bin_of.alias("score")).agg(
         F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).cast("bigint").alias("neg"))
+
+
+def _judged_measures_sql() -> str:
+    from treelab.functions.schemas import PAGE_NUMERIC
+    from treelab.operators.features import _judged_pages_sql
+    rows = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c} AS score, label FROM judged WHERE {c} IS NOT NULL" for c in PAGE_NUMERIC)
+    return f"WITH {_judged_pages_sql()}, long AS ({rows})"
+
+
+# Exact AUC of each numeric page measure used alone as a score, in SQL.
+FEATURE_AUC_SQL = f"""
+{_judged_measures_sql()},
+counts AS (SELECT feature, score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+                  sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg FROM long GROUP BY 1, 2),
+cum AS (SELECT *, sum(neg) OVER (PARTITION BY feature ORDER BY score
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cneg FROM counts)
+SELECT feature, CAST(sum(pos) + sum(neg) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS n_pos,
+       CAST(sum(neg) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) * sum(neg) > 0
+            THEN sum(pos * (cneg - neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM cum GROUP BY feature
+"""
+
+# ROC points of alchemy_category_score against the label on current judged pages, in SQL.
+ROC_CURVE_SQL = f"""
+{_judged_measures_sql()},
+counts AS (SELECT score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+                  sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+           FROM long WHERE feature = 'alchemy_category_score' GROUP BY 1),
+cum AS (SELECT score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER () AS P, sum(neg) OVER () AS N
+        FROM counts WINDOW w AS (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN P > 0 THEN tp / P END AS tpr, CASE WHEN N > 0 THEN fp / N END AS fpr
+FROM cum
+"""

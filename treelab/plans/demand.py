@@ -230,3 +230,30 @@ def profile_baseline(current: DataFrame) -> DataFrame:
     return rows.groupBy("workingday", "hr").agg(
         F.count(F.lit(1)).alias("n"), F.avg(HOUR_LABEL).alias("mean_cnt"),
         F.stddev_pop(HOUR_LABEL).alias("rmse"))
+
+
+def _current_known_sql() -> str:
+    from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL
+    return f"known AS (SELECT * FROM ({CURRENT_HOUR_RECORDS_SQL}) WHERE cnt IS NOT NULL)"
+
+
+# The (workingday, hr) profile baseline in SQL.
+PROFILE_BASELINE_SQL = f"""
+WITH {_current_known_sql()}
+SELECT workingday, hr, count(*) AS n, avg(cnt) AS mean_cnt, stddev_pop(cnt) AS rmse
+FROM known GROUP BY workingday, hr
+"""
+
+_FEATURE_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, COALESCE({c}, 0.0) AS value, cnt FROM known" for c in HOUR_FEATURES)
+
+# Mean cnt per value of each hourly feature with at most 24 distinct values, in SQL.
+LABEL_MEANS_SQL = f"""
+WITH {_current_known_sql()},
+long AS ({_FEATURE_ROWS}),
+small AS (SELECT feature FROM long GROUP BY feature HAVING count(DISTINCT value) <= 24)
+SELECT feature, value, count(*) AS n, avg(cnt) AS mean_cnt,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY avg(cnt), value) AS INTEGER) AS rank
+FROM long WHERE feature IN (SELECT feature FROM small)
+GROUP BY feature, value
+"""

@@ -203,3 +203,12 @@ def parse_disagreement(lines: DataFrame) -> DataFrame:
 def hour_feature_columns(df: DataFrame) -> list[Column]:
     """The 11 feature columns with null read as 0.0."""
     return [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in HOUR_FEATURES]
+
+
+# Lines that differ from their file's first line, in SQL.
+DROP_HEADER_LINES_SQL = """
+SELECT l.file, l.line_no, l.line
+FROM bike_hour_lines l
+JOIN (SELECT file, arg_min(line, line_no) AS header FROM bike_hour_lines GROUP BY file) h USING (file)
+WHERE l.line <> h.header
+"""
