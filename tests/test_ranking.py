@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from treelab.operators.prefix import running_totals
-from treelab.operators.ranking import auc, auc_from_counts, auc_small, binned_counts, roc_points
+from treelab.operators.ranking import auc, auc_small, binned_auc, roc_points
 
 
 def _pairs_auc(rows):
@@ -60,8 +60,8 @@ def test_auc_matches_pairs_and_roc_area(spark):
         last = (x, y)
     assert abs(area - exact) < 1e-9
     assert pts[-1] == (1.0, 1.0)
-    binned = auc_from_counts(binned_counts(df, "s", bins=1000)).first()["auc"]
-    assert abs(binned - exact) < 0.01
+    binned = binned_auc(df, ["s"], bins=1000).first()
+    assert abs(binned["auc"] - exact) < 0.01 and binned["n"] == len(rows)
 
 
 def test_auc_per_group_and_sign_flip(spark):

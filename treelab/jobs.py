@@ -304,9 +304,9 @@ def page_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "page_feature_auc_binned")
-    counts = ranking.binned_counts(_judged_long_raw(spark, folder, out), "score", groups=["slot", "feature"],
-                                   bins=1000)
-    return ranking.auc_from_counts(counts, ["slot", "feature"]).select("feature", "n", "n_pos", "n_neg", "auc")
+    judged = write_table(feat.judged_pages(cur.current_pages(_pages(spark, folder))).select(*PAGE_NUMERIC, "label"),
+                         f"{out}/judged")
+    return ranking.binned_auc(judged, PAGE_NUMERIC, bins=1000).select("feature", "n", "n_pos", "n_neg", "auc")
 
 
 def page_score_roc_curve(spark: SparkSession, folder: str, score: str = "alchemy_category_score") -> DataFrame:

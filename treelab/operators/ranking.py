@@ -73,20 +73,31 @@ def roc_points(df: DataFrame, score: str, label: str = "label") -> DataFrame:
         F.when(F.col("_N") > 0, F.col("cum_neg") / F.col("_N")).alias("fpr"))
 
 
-def binned_counts(df: DataFrame, score: str, label: str = "label", groups: Sequence[str] = (),
-                  bins: int = 1000, relative_error: float = 1e-4) -> DataFrame:
-    """(groups, bin) -> pos, neg, with scores cut at approximate quantiles into <= bins groups
-    of adjacent values. The quantile sketch is a mergeable aggregate, so no values move."""
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
-    probs = [k / bins for k in range(1, bins)]
-    edges = rows.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(score, probs, int(1 / relative_error))).alias("_edges"))
-    # One row per group, each holding at most bins - 1 edges.
-    joined = rows.join(F.broadcast(edges), list(groups)) if groups else rows.crossJoin(F.broadcast(edges))
-    bin_of = F.size(F.filter("_edges", lambda e: e < F.col(score)))
-    return joined.groupBy(*groups, bin_of.alias("score")).agg(
-        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).cast("bigint").alias("neg"))
+def binned_auc(df: DataFrame, columns: Sequence[str], label: str = "label", bins: int = 1000,
+               relative_error: float = 1e-4) -> DataFrame:
+    """Approximate AUC of each column used alone as a score, from at most `bins` groups of
+    adjacent score values per column.
+
+    One QuantileDiscretizer pass computes every column's quantile sketch (a mergeable
+    aggregate, so no values move), and its Bucketizer finds each value's bin by binary
+    search. Rows are then reduced to (column, bin) -> positives, negatives and the exact
+    formula is applied to the bins; counts stay exact, only ties inside a bin are approximate.
+    One row per column: slot, feature, n, n_pos, n_neg, auc. Nulls are left out per column.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    rows = df.where(F.col(label).isin(0.0, 1.0)).select(*columns, label)
+    binned_cols = [f"_bin_{i}" for i in range(len(columns))]
+    model = QuantileDiscretizer(numBuckets=bins, inputCols=list(columns), outputCols=binned_cols,
+                                relativeError=relative_error, handleInvalid="keep").fit(rows)
+    binned = model.transform(rows)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("slot"), F.lit(c).alias("feature"), F.col(c).alias("value"),
+                 F.col(b).alias("score"))
+        for i, (c, b) in enumerate(zip(columns, binned_cols))]))
+    long = binned.select(stacked.alias("m"), label).select("m.*", label).where(F.col("value").isNotNull())
+    counts = score_counts(long, "score", label, ["slot", "feature"])
+    return auc_from_counts(counts, ["slot", "feature"])
 
 
 def _judged_measures_sql() -> str:

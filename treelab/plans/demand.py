@@ -19,7 +19,7 @@ from treelab.functions.split import split_side
 from treelab.operators.current import current_hour_records
 from treelab.operators.features import zero_filled
 from treelab.operators.trees import demand_pipeline, heap_numbered, leaf_count, rmse, saved_nodes, tree_stage
-from treelab.plans.workspace import write_table
+from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import hour_lines
 
 RAW = "raw_"
@@ -81,9 +81,8 @@ def run_demand_tree(spark: SparkSession, rows: DataFrame, out_dir: str, key: lis
     Writes <out_dir>/rows, /model, /scored and /metrics (n_train, n_test, test rmse and the
     rmse of always predicting the train mean).
     """
-    base = write_table(with_side(rows, key, seed), f"{out_dir}/rows")
-    train = base.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("side") == "test")
+    # The tree caches its own binned copy of train, so train is only read, never cached here.
+    train, test = write_split_table(with_side(rows, key, seed), f"{out_dir}/rows")
     model = fit_demand(train, max_categories, max_depth, max_bins, seed)
     model.write().save(f"{out_dir}/model")
     scored = write_table(_output(model.transform(test), keep), f"{out_dir}/scored")
@@ -93,7 +92,6 @@ def run_demand_tree(spark: SparkSession, rows: DataFrame, out_dir: str, key: lis
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(HOUR_LABEL), 2))).alias("test_rmse"),
         F.sqrt(F.avg(F.pow(F.col(HOUR_LABEL) - F.lit(first["mean"]), 2))).alias("train_mean_rmse"))
     metrics = write_table(metrics, f"{out_dir}/metrics")
-    train.unpersist()
     return DemandRun(out_dir, model, train, scored, metrics)
 
 
@@ -125,9 +123,9 @@ def error_by_hour(scored: DataFrame) -> DataFrame:
 def param_sweep(spark: SparkSession, bike_hours: DataFrame, out_dir: str,
                 depths=(5, 10, 15), bins=(32, 100), seed: int = 42) -> DataFrame:
     """Train and holdout RMSE of the limit-24 tree for every (max_depth, max_bins)."""
-    base = write_table(with_side(current_model_rows(bike_hours), ["instant"], seed), f"{out_dir}/rows")
-    train = base.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = write_split_table(with_side(current_model_rows(bike_hours), ["instant"], seed), f"{out_dir}/rows")
+    # Several trees are fitted on the same halves, so they are cached once.
+    train, test = train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
     n_train, n_test = train.count(), test.count()
     rows = []
     for max_bins in bins:
@@ -157,9 +155,9 @@ def categorical_features(model: PipelineModel) -> list[str]:
 def category_limit_compare(spark: SparkSession, bike_hours: DataFrame, out_dir: str,
                            seed: int = 42) -> DataFrame:
     """Holdout RMSE and leaves of the all-continuous, limit-20 and limit-24 trees on one split."""
-    base = write_table(with_side(current_model_rows(bike_hours), ["instant"], seed), f"{out_dir}/rows")
-    train = base.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("side") == "test")
+    train, test = write_split_table(with_side(current_model_rows(bike_hours), ["instant"], seed), f"{out_dir}/rows")
+    # Three trees are fitted on the same train half, so it is cached once.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for setting, limit in (("continuous", None), ("limit_20", 20), ("limit_24", 24)):
         model = fit_demand(train, limit, 10, 100, seed)

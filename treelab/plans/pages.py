@@ -25,7 +25,7 @@ from treelab.operators.current import current_pages
 from treelab.operators.features import category_dictionary, judged_pages, onehot, zero_filled
 from treelab.operators.ranking import auc_small
 from treelab.operators.trees import heap_numbered, leaf_count, page_pipeline, saved_nodes, score_pages
-from treelab.plans.workspace import write_table
+from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import page_lines
 
 
@@ -54,15 +54,13 @@ def run_page_tree(spark: SparkSession, rows: DataFrame, out_dir: str, key: list[
     Writes <out_dir>/rows, /model, /scored (keep columns, label, prediction, score) and
     /metrics (n_pos, n_neg and the AUC ranked by score).
     """
-    base = write_table(rows.withColumn("side", split_side(seed, key)), f"{out_dir}/rows")
-    train = base.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("side") == "test")
+    # The tree caches its own binned copy of train, so train is only read, never cached here.
+    train, test = write_split_table(rows.withColumn("side", split_side(seed, key)), f"{out_dir}/rows")
     model = fit_pages(train, seed=seed)
     model.write().save(f"{out_dir}/model")
     scored = write_table(score_pages(model, test).select(*keep, "label", "prediction", "score"),
                          f"{out_dir}/scored")
     metrics = write_table(auc_small(scored, "score"), f"{out_dir}/metrics")
-    train.unpersist()
     return PageRun(out_dir, model, scored, metrics)
 
 
@@ -105,9 +103,7 @@ def entropy_lines(spark: SparkSession, page_lines_df: DataFrame, out_dir: str, s
     feats = F.concat(onehot(F.col("category_id"), F.col("k")), F.col("numbers"))
     data = with_id.select("file", "line_no", "url", array_to_vector(feats).alias("features"), "label",
                           split_side(seed, ["file", "line_no"]).alias("side"))
-    data = write_table(data, f"{out_dir}/rows")
-    train = data.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("side") == "test")
+    train, test = write_split_table(data, f"{out_dir}/rows")
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="entropy",
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(train)
     model = PipelineModel(stages=[tree])
@@ -116,7 +112,6 @@ def entropy_lines(spark: SparkSession, page_lines_df: DataFrame, out_dir: str, s
         "file", "line_no", F.substring("url", 1, 20).alias("url_prefix"), "label", "prediction"),
         f"{out_dir}/scored")
     metrics = write_table(auc_small(scored, "prediction"), f"{out_dir}/metrics")
-    train.unpersist()
     return PageRun(out_dir, model, scored, metrics)
 
 
@@ -124,9 +119,9 @@ def param_sweep(spark: SparkSession, site_pages: DataFrame, out_dir: str, impuri
                 depths=(5, 10), bins=(14, 32, 200), seed: int = 42) -> DataFrame:
     """Holdout AUC (ranked by leaf positive count) for every impurity, depth and bin count."""
     rows = page_model_rows(current_pages(site_pages), ["urlid"])
-    base = write_table(rows.withColumn("side", split_side(seed, ["urlid"])), f"{out_dir}/rows")
-    train = base.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = write_split_table(rows.withColumn("side", split_side(seed, ["urlid"])), f"{out_dir}/rows")
+    # Twelve trees are fitted on the same halves, so they are cached once.
+    train, test = train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
     n_train, n_test = train.count(), test.count()
     out = []
     for impurity in impurities:

@@ -32,6 +32,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_split_table(df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows carrying a `side` column partitioned by side and return (train, test) read
+    back, so each half is read by partition pruning instead of a filter over all rows."""
+    df.write.mode("errorifexists").partitionBy("side").parquet(path)
+    both = df.sparkSession.read.parquet(path)
+    return both.where(both["side"] == "train"), both.where(both["side"] == "test")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
