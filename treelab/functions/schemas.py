@@ -50,6 +50,9 @@ PAGE_LINE_COLUMNS = ["url", "urlid", "boilerplate", "alchemy_category"] + PAGE_N
 # Columns of a delivered page record: the crawl columns, then the fetch time.
 PAGE_RECORD_COLUMNS = PAGE_LINE_COLUMNS + ["fetched_at"]
 
+# The page columns every model and statistic reads; the page text is not among them.
+PAGE_MODEL_COLUMNS = ["url", "urlid", "alchemy_category"] + PAGE_NUMERIC + [PAGE_LABEL, "fetched_at"]
+
 
 def page_line_schema() -> T.StructType:
     """Declared schema of a crawl line: url, urlid bigint, boilerplate, category, 23 doubles."""

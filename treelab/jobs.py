@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treelab.functions.schemas import HOUR_FEATURES, HOUR_RECORD_COLUMNS, PAGE_NUMERIC, PAGE_RECORD_COLUMNS
+from treelab.functions.schemas import (
+    HOUR_FEATURES,
+    HOUR_RECORD_COLUMNS,
+    PAGE_MODEL_COLUMNS,
+    PAGE_NUMERIC,
+    PAGE_RECORD_COLUMNS,
+)
 from treelab.functions.split import split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
@@ -220,16 +226,16 @@ def page_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_category_onehot_array(spark: SparkSession, folder: str) -> DataFrame:
     site = _pages(spark, folder)
-    return feat.category_onehot(cur.current_pages(site), feat.category_dictionary(site))
+    return feat.category_onehot(cur.current_pages(site, PAGE_MODEL_COLUMNS), feat.category_dictionary(site))
 
 
 def page_category_frequency_index(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.frequency_index(feat.judged_pages(cur.current_pages(_pages(spark, folder))))
+    return feat.frequency_index(feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS)))
 
 
 def page_assembled_features(spark: SparkSession, folder: str) -> DataFrame:
     site = _pages(spark, folder)
-    return feat.assembled_page_features(feat.judged_pages(cur.current_pages(site)), feat.category_dictionary(site))
+    return feat.assembled_page_features(feat.judged_pages(cur.current_pages(site, PAGE_MODEL_COLUMNS)), feat.category_dictionary(site))
 
 
 # Split statistics, ranking and reference trees
@@ -274,7 +280,7 @@ def hour_feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def _page_numeric_long(spark: SparkSession, folder: str, out: str) -> DataFrame:
     site = _pages(spark, folder)
-    judged = feat.judged_pages(cur.current_pages(site))
+    judged = feat.judged_pages(cur.current_pages(site, PAGE_MODEL_COLUMNS))
     rows = write_table(judged.select("urlid", F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in PAGE_NUMERIC])
                                      .alias("numbers"), "label"), f"{out}/numbers")
     return feat.long_features(rows, "numbers", PAGE_NUMERIC, ["label"])
@@ -289,7 +295,7 @@ def page_feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def _judged_long_raw(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """(feature, score, label) for the 22 measures of current judged pages, nulls left out."""
-    judged = write_table(feat.judged_pages(cur.current_pages(_pages(spark, folder))).select(*PAGE_NUMERIC, "label"),
+    judged = write_table(feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS)).select(*PAGE_NUMERIC, "label"),
                          f"{out}/judged")
     stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("slot"), F.lit(c).alias("feature"),
                                            F.col(c).alias("score")) for i, c in enumerate(PAGE_NUMERIC)]))
@@ -304,23 +310,23 @@ def page_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "page_feature_auc_binned")
-    judged = write_table(feat.judged_pages(cur.current_pages(_pages(spark, folder))).select(*PAGE_NUMERIC, "label"),
+    judged = write_table(feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS)).select(*PAGE_NUMERIC, "label"),
                          f"{out}/judged")
     return ranking.binned_auc(judged, PAGE_NUMERIC, bins=1000).select("feature", "n", "n_pos", "n_neg", "auc")
 
 
 def page_score_roc_curve(spark: SparkSession, folder: str, score: str = "alchemy_category_score") -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder)))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
     return ranking.roc_points(judged, score)
 
 
 def page_category_label_rates(spark: SparkSession, folder: str) -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder)))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
     return feat.category_label_rates(judged)
 
 
 def page_category_index_unseen(spark: SparkSession, folder: str) -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder)))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
     side = split_side(42, ["urlid"])
     return feat.index_with_unseen(judged.where(side == "train"), judged.where(side == "test"))
 
@@ -341,7 +347,7 @@ def demand_greedy_tree_depth3(spark: SparkSession, folder: str) -> DataFrame:
 def _page_greedy(spark: SparkSession, folder: str, kind: str, name: str) -> DataFrame:
     out = run_dir(spark, name)
     site = _pages(spark, folder)
-    rows = write_table(feat.assembled_page_features(feat.judged_pages(cur.current_pages(site)),
+    rows = write_table(feat.assembled_page_features(feat.judged_pages(cur.current_pages(site, PAGE_MODEL_COLUMNS)),
                                                     feat.category_dictionary(site)), f"{out}/features")
     nodes = greedy.greedy_tree(rows, "label", kind, 3, f"{out}/grow")
     positives = F.round(F.col("a")).cast("bigint")

@@ -38,10 +38,16 @@ def current_hour_records(deliveries: DataFrame) -> DataFrame:
                           ["loaded_at", "instant"], HOUR_RECORD_COLUMNS)
 
 
-def current_pages(deliveries: DataFrame) -> DataFrame:
-    """Latest crawl per urlid, all 28 columns as delivered."""
-    return latest_per_key(deliveries.select(*PAGE_RECORD_COLUMNS), ["urlid"], ["fetched_at"],
-                          PAGE_RECORD_COLUMNS)
+def current_pages(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest crawl per urlid, with all 28 columns as delivered or just `columns`.
+
+    Rows equal in (urlid, fetched_at) are copies, so reducing a projection gives the same
+    rows as projecting the reduction; jobs that need no page text pass a narrower list and
+    the large text columns are never read or shuffled.
+    """
+    cols = list(columns or PAGE_RECORD_COLUMNS)
+    cols += [c for c in ("urlid", "fetched_at") if c not in cols]
+    return latest_per_key(deliveries.select(*cols), ["urlid"], ["fetched_at"], cols)
 
 
 SNAPSHOT_PREFIX = "snapshot="

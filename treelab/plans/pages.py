@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.functions.schemas import PAGE_NUMERIC
+from treelab.functions.schemas import PAGE_MODEL_COLUMNS, PAGE_NUMERIC
 from treelab.functions.split import split_side
 from treelab.functions.text import is_number
 from treelab.operators.current import current_pages
@@ -66,7 +66,7 @@ def run_page_tree(spark: SparkSession, rows: DataFrame, out_dir: str, key: list[
 
 def gini_header_read(spark: SparkSession, site_pages: DataFrame, out_dir: str) -> PageRun:
     """Current judged pages, keyed on urlid."""
-    rows = page_model_rows(current_pages(site_pages), ["urlid", "url"])
+    rows = page_model_rows(current_pages(site_pages, PAGE_MODEL_COLUMNS), ["urlid", "url"])
     return run_page_tree(spark, rows, out_dir, ["urlid"], ["urlid", "url"])
 
 
@@ -118,7 +118,7 @@ def entropy_lines(spark: SparkSession, page_lines_df: DataFrame, out_dir: str, s
 def param_sweep(spark: SparkSession, site_pages: DataFrame, out_dir: str, impurities=("gini", "entropy"),
                 depths=(5, 10), bins=(14, 32, 200), seed: int = 42) -> DataFrame:
     """Holdout AUC (ranked by leaf positive count) for every impurity, depth and bin count."""
-    rows = page_model_rows(current_pages(site_pages), ["urlid"])
+    rows = page_model_rows(current_pages(site_pages, PAGE_MODEL_COLUMNS), ["urlid"])
     train, test = write_split_table(rows.withColumn("side", split_side(seed, ["urlid"])), f"{out_dir}/rows")
     # Twelve trees are fitted on the same halves, so they are cached once.
     train, test = train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
@@ -162,7 +162,7 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
 def save_and_score(spark: SparkSession, site_pages: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Fit the gini tree on every judged current page, save it, load it back and score every
     current page, judged or not."""
-    current = write_table(current_pages(site_pages), f"{out_dir}/current")
+    current = write_table(current_pages(site_pages, PAGE_MODEL_COLUMNS), f"{out_dir}/current")
     train = page_model_rows(current, ["urlid"])
     fit_pages(train, seed=seed).write().save(f"{out_dir}/model")
     model = PipelineModel.load(f"{out_dir}/model")

@@ -22,6 +22,7 @@ from treelab.functions.schemas import (
     HOUR_EXPORT_COLUMNS,
     HOUR_FEATURES,
     HOUR_RECORD_COLUMNS,
+    PAGE_MODEL_COLUMNS,
     PAGE_NUMERIC,
     PAGE_RECORD_COLUMNS,
 )
@@ -170,7 +171,7 @@ def score_pages_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
     model = PipelineModel.load(model_dir)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        latest = current_pages(batch.select(*PAGE_RECORD_COLUMNS))
+        latest = current_pages(batch, PAGE_MODEL_COLUMNS)
         rows = latest.select("urlid", "fetched_at", "alchemy_category", *zero_filled(PAGE_NUMERIC), "label")
         scored = score_pages(model, rows).select("urlid", "fetched_at", "label", "prediction", "probability")
         write_epoch(scored, f"{out_dir}/updates", epoch_id)
