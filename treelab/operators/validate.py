@@ -103,3 +103,55 @@ def page_violations(records: DataFrame) -> DataFrame:
 
 def counts_by_rule(violations: DataFrame) -> DataFrame:
     return violations.groupBy("rule", "column").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _hour_violations_sql() -> str:
+    def row(rule: str, column: str, cond: str) -> str:
+        return f"SELECT instant, station_id, '{rule}' AS rule, '{column}' AS \"column\" FROM bike_hours WHERE {cond}"
+
+    valid = "(regexp_full_match(dteday, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(dteday, '%Y-%m-%d') IS NOT NULL)"
+    parts = [row("missing", c, f"{c} IS NULL") for c in HOUR_EXPORT_COLUMNS]
+    parts.append(row("bad_date", "dteday", f"dteday IS NOT NULL AND NOT coalesce({valid}, false)"))
+    for c, (lo, hi) in HOUR_INT_RANGES.items():
+        parts.append(row("out_of_range", c, f"{c} IS NOT NULL AND ({c} < {lo} OR {c} > {hi} OR {c} <> floor({c}))"))
+    for c in HOUR_UNIT_SHARES:
+        parts.append(row("out_of_range", c, f"{c} IS NOT NULL AND ({c} < 0 OR {c} > 1)"))
+    for c in HOUR_COUNTS:
+        parts.append(row("out_of_range", c, f"{c} IS NOT NULL AND ({c} < 0 OR {c} <> floor({c}))"))
+    parts.append(row("bad_total", "cnt", "coalesce(cnt <> casual + registered, false)"))
+    day = f"CASE WHEN coalesce({valid}, false) THEN CAST(strptime(dteday, '%Y-%m-%d') AS DATE) END"
+    for c, expected in (("yr", f"year({day}) - 2011"), ("mnth", f"month({day})"), ("weekday", f"dayofweek({day})")):
+        parts.append(row("calendar", c, f"{day} IS NOT NULL AND {c} IS NOT NULL AND {c} <> {expected}"))
+    return f"SELECT DISTINCT * FROM (\n{_union(parts)}\n)"
+
+
+def _page_violations_sql() -> str:
+    def row(rule: str, column: str, cond: str) -> str:
+        return f"SELECT urlid, fetched_at, '{rule}' AS rule, '{column}' AS \"column\" FROM site_pages WHERE {cond}"
+
+    parts = [row("bad_label", "label", "label IS NOT NULL AND label NOT IN (0, 1)")]
+    parts += [row("bad_flag", c, f"{c} IS NOT NULL AND {c} NOT IN (0, 1)") for c in PAGE_FLAGS]
+    parts.append(row("bad_flag", "is_news", "is_news IS NOT NULL AND is_news <> 1"))
+    parts += [row("bad_share", c, f"{c} IS NOT NULL AND ({c} < 0 OR {c} > 1)") for c in PAGE_SHARES]
+    parts += [row("bad_share", c, f"{c} IS NOT NULL AND {c} <> -1 AND ({c} < 0 OR {c} > 1)")
+              for c in PAGE_SHARES_OR_MINUS_ONE]
+    for c in PAGE_COUNTS:
+        bad = f"({c} < 0 OR {c} <> floor({c}))" if c in PAGE_WHOLE_COUNTS else f"{c} < 0"
+        parts.append(row("bad_count", c, f"{c} IS NOT NULL AND {bad}"))
+    parts.append(row("missing_category", "alchemy_category", "alchemy_category IS NULL"))
+    parts.append(row("score_mismatch", "alchemy_category_score",
+                     "coalesce((alchemy_category_score IS NULL AND alchemy_category IS NOT NULL AND alchemy_category <> '?')"
+                     " OR (alchemy_category_score IS NOT NULL AND alchemy_category = '?'), false)"))
+    parts.append(row("bad_url", "url", "NOT coalesce(regexp_matches(url, '^https?://[^/?#\\s]+'), false)"))
+    return f"SELECT DISTINCT * FROM (\n{_union(parts)}\n)"
+
+
+# Every rule violation of the delivered hourly records, in SQL.
+HOUR_VIOLATIONS_SQL = _hour_violations_sql()
+
+# Every rule violation of the delivered page records, in SQL.
+PAGE_VIOLATIONS_SQL = _page_violations_sql()

@@ -10,6 +10,7 @@ from treelab.functions.split import HOUR_KEYED_SPLIT_SQL, PAGE_KEYED_SPLIT_SQL
 from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, CURRENT_PAGES_SQL
 from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_RATES_SQL, FREQUENCY_INDEX_SQL
 from treelab.operators.ranking import FEATURE_AUC_SQL, ROC_CURVE_SQL
+from treelab.operators.validate import HOUR_VIOLATIONS_SQL, PAGE_VIOLATIONS_SQL
 from treelab.plans.demand import LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
 from treelab.sources.hour_lines import DROP_HEADER_LINES_SQL
 
@@ -26,4 +27,6 @@ ORACLE_SQL: dict[str, str] = {
     "hour_slot_label_means": LABEL_MEANS_SQL,
     "page_feature_auc": FEATURE_AUC_SQL,
     "page_score_roc_curve": ROC_CURVE_SQL,
+    "validate_hour_records": HOUR_VIOLATIONS_SQL,
+    "validate_page_records": PAGE_VIOLATIONS_SQL,
 }
