@@ -11,8 +11,8 @@ from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, CURRENT_PAGES_SQ
 from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_RATES_SQL, FREQUENCY_INDEX_SQL
 from treelab.operators.ranking import FEATURE_AUC_SQL, ROC_CURVE_SQL
 from treelab.operators.validate import HOUR_VIOLATIONS_SQL, PAGE_VIOLATIONS_SQL
-from treelab.plans.demand import LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
-from treelab.sources.hour_lines import DROP_HEADER_LINES_SQL
+from treelab.plans.demand import CATEGORY_MAPS_SQL, LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
+from treelab.sources.hour_lines import DROP_HEADER_LINES_SQL, HOUR_LINES_FILE_SUMMARY_SQL, INGEST_HOUR_LINES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "upsert_hour_records": CURRENT_HOUR_RECORDS_SQL,
@@ -28,5 +28,8 @@ ORACLE_SQL: dict[str, str] = {
     "page_feature_auc": FEATURE_AUC_SQL,
     "page_score_roc_curve": ROC_CURVE_SQL,
     "validate_hour_records": HOUR_VIOLATIONS_SQL,
+    "ingest_hour_lines": INGEST_HOUR_LINES_SQL,
+    "hour_lines_file_summary": HOUR_LINES_FILE_SUMMARY_SQL,
+    "hour_slot_category_maps": CATEGORY_MAPS_SQL,
     "validate_page_records": PAGE_VIOLATIONS_SQL,
 }

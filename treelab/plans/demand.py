@@ -255,3 +255,21 @@ SELECT feature, value, count(*) AS n, avg(cnt) AS mean_cnt,
 FROM long WHERE feature IN (SELECT feature FROM small)
 GROUP BY feature, value
 """
+
+_SLOT_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i} AS slot, COALESCE({c}, 0.0) AS value FROM known" for i, c in enumerate(HOUR_FEATURES))
+
+# Distinct value counts per hourly feature and the category index of each value of a feature
+# with at most 24 values (0.0 first, then ascending), in SQL.
+CATEGORY_MAPS_SQL = f"""
+WITH {_current_known_sql()},
+long AS ({_SLOT_ROWS}),
+counts AS (SELECT feature, slot, count(DISTINCT value) AS n_distinct FROM long GROUP BY feature, slot)
+SELECT v.feature, CAST(v.slot AS INTEGER) AS slot, c.n_distinct, v.value,
+       CAST(row_number() OVER (PARTITION BY v.feature ORDER BY v.value <> 0.0, v.value) - 1 AS INTEGER) AS "index"
+FROM (SELECT DISTINCT feature, slot, value FROM long) v JOIN counts c USING (feature)
+WHERE c.n_distinct <= 24
+UNION ALL
+SELECT feature, CAST(slot AS INTEGER), n_distinct, CAST(NULL AS DOUBLE), CAST(NULL AS INTEGER) FROM counts
+WHERE n_distinct > 24
+"""

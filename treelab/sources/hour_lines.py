@@ -212,3 +212,48 @@ FROM bike_hour_lines l
 JOIN (SELECT file, arg_min(line, line_no) AS header FROM bike_hour_lines GROUP BY file) h USING (file)
 WHERE l.line <> h.header
 """
+
+
+def _classified_lines_sql() -> str:
+    numbers = ", ".join(f"CASE WHEN regexp_full_match(f[{i + 1}], '{_NUM}') THEN CAST(f[{i + 1}] AS DOUBLE) END"
+                        f" AS {c}" for i, c in enumerate(HOUR_EXPORT_COLUMNS) if i >= 2)
+    return f"""
+lines AS (SELECT file, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM bike_hour_lines),
+hdr AS (SELECT file, arg_min(text, line_no) AS header FROM lines GROUP BY file),
+split AS (SELECT l.*, h.header, list_transform(string_split(l.text, ','), lambda x: trim(x)) AS f,
+                 regexp_replace(trim(string_split(l.text, ',')[2]), '^"(.*)"$', '\\1') AS d
+          FROM lines l JOIN hdr h USING (file)),
+classified AS (
+    SELECT file, line_no, line,
+           CASE WHEN text = '' THEN 'blank'
+                WHEN text = header THEN 'header'
+                WHEN len(f) = {N_FIELDS} AND regexp_full_match(f[1], '[+-]?[0-9]+')
+                     AND regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+                     AND list_bool_and(list_transform(f[3:{N_FIELDS}],
+                                       lambda x: x IN ('', '?', 'NA') OR regexp_full_match(x, '{_NUM}')))
+                THEN 'good' ELSE 'bad' END AS kind,
+           TRY_CAST(f[1] AS BIGINT) AS instant, d AS dteday, {numbers}
+    FROM split)"""
+
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# The typed records of the good data lines of an hourly export, in SQL.
+INGEST_HOUR_LINES_SQL = f"""
+WITH {_classified_lines_sql()}
+SELECT file, line_no, {", ".join(HOUR_EXPORT_COLUMNS)} FROM classified WHERE kind = 'good'
+"""
+
+# Per export file line counts by kind, CR line ends and instant range, in SQL.
+HOUR_LINES_FILE_SUMMARY_SQL = f"""
+WITH {_classified_lines_sql()}
+SELECT file, count(*) AS n_lines,
+       CAST(sum(CASE WHEN kind = 'header' THEN 1 ELSE 0 END) AS BIGINT) AS n_header,
+       CAST(sum(CASE WHEN kind = 'blank' THEN 1 ELSE 0 END) AS BIGINT) AS n_blank,
+       CAST(sum(CASE WHEN kind = 'good' THEN 1 ELSE 0 END) AS BIGINT) AS n_good,
+       CAST(sum(CASE WHEN kind = 'bad' THEN 1 ELSE 0 END) AS BIGINT) AS n_bad,
+       bool_or(suffix(line, chr(13))) AS crlf,
+       min(CASE WHEN kind = 'good' THEN instant END) AS first_instant,
+       max(CASE WHEN kind = 'good' THEN instant END) AS last_instant
+FROM classified GROUP BY file
+"""
