@@ -238,7 +238,7 @@ def page_assembled_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.assembled_page_features(feat.judged_pages(cur.current_pages(site, PAGE_MODEL_COLUMNS)), feat.category_dictionary(site))
 
 
-# Split statistics, ranking and reference trees
+# Split statistics, ranking and exact trees
 
 
 def _hour_long(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact greedy decision trees of small depth, grown level by level as Spark jobs.
 
-A reference tree for checking learned ones: every distinct value in a node is a threshold
+An exact tree for checking learned ones: every distinct value in a node is a threshold
 candidate (no binning). Each level is one pass: rows of open nodes are exploded to
 (node, slot, value), reduced to per-value counts on the map side, turned into running
 totals along each (node, slot) with the range-partitioned scan, and the best split per node
