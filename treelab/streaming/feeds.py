@@ -146,9 +146,12 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
         latest = current_pages(rows)
-        before = current_pages(read_epochs(spark, f"{out_dir}/updates", record_schema)).select(
-            "urlid", F.col("fetched_at").alias("_seen"))
         distinct_rows = rows.select("urlid", "fetched_at").distinct()
+        # Only each urlid's latest fetch time is needed, and only for urlids in this batch: the
+        # scan reads two columns and the reduction shuffles just the batch's keys.
+        before = (read_epochs(spark, f"{out_dir}/updates", record_schema).select("urlid", "fetched_at")
+                  .join(distinct_rows.select("urlid").distinct(), "urlid", "left_semi")
+                  .groupBy("urlid").agg(F.max("fetched_at").alias("_seen")))
         best = latest.select("urlid", F.col("fetched_at").alias("_best"))
         newest = F.greatest(F.col("_best"), F.coalesce(F.col("_seen"), F.col("_best")))
         older = (distinct_rows.join(best, "urlid").join(before, "urlid", "left")
