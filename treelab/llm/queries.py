@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.llm import decontaminate, near_duplicates
+from treelab.llm import decontaminate, mixing, near_duplicates, sharding
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its set of word shingles, its group of near duplicates and
     whether it is the one that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and slot; shards hold equally many rows, and equal texts meet."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes, and where its copies go."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"), keep_text=False)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
