@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.llm import decontaminate, mixing, near_duplicates, sharding
+from treelab.llm import decontaminate, mixing, near_duplicates, page_text, repeats, sharding
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, and where its copies go."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"), keep_text=False)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes in strings of 100 bytes that occur earlier, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
