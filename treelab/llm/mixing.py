@@ -11,13 +11,11 @@ unused blocks of every source and is shuffled by itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treelab.llm.ranks import line_up, with_row_ids
-from treelab.llm.words import word_count
+from treelab.llm.words import let, word_count
 from treelab.plans.workspace import run_dir, write_table
 
 WEIGHTS = (5, 2, 1)
@@ -27,11 +25,6 @@ BLOCK_WORDS = 2048
 SHARDS = 8
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value), with value computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def hypergeometric(good: Column, total: Column, draws: Column, chance: Column) -> Column:
     """How many of `good` marked items are among `draws` taken from `total`, for a uniform chance
     in [0, 1): the inverse of the distribution, summed over all counts within 12 deviations."""
@@ -48,18 +41,18 @@ def hypergeometric(good: Column, total: Column, draws: Column, chance: Column) -
     def pick(p: Column) -> Column:
         steps = F.when(p["high"] > p["low"], F.sequence(p["low"], p["high"] - 1)).otherwise(F.array().cast("array<bigint>"))
         start = F.struct(F.lit(1.0).alias("weight"), F.lit(1.0).alias("sum"))
-        whole = F.aggregate(steps, start, lambda s, x: _let(s["weight"] * ratio(p, x), lambda w: F.struct(
+        whole = F.aggregate(steps, start, lambda s, x: let(s["weight"] * ratio(p, x), lambda w: F.struct(
             w.alias("weight"), (s["sum"] + w).alias("sum"))), lambda s: s["sum"])
 
         def find(goal: Column) -> Column:
             first = F.struct(F.lit(1.0).alias("weight"), F.lit(1.0).alias("sum"), p["low"].alias("at"))
-            return F.aggregate(steps, first, lambda s, x: _let(s["weight"] * ratio(p, x), lambda w: F.struct(
+            return F.aggregate(steps, first, lambda s, x: let(s["weight"] * ratio(p, x), lambda w: F.struct(
                 w.alias("weight"), (s["sum"] + w).alias("sum"),
                 F.when(s["sum"] <= goal, x + 1).otherwise(s["at"]).alias("at"))), lambda s: s["at"])
-        return _let(whole * p["chance"], find)
+        return let(whole * p["chance"], find)
 
     whole = lambda c: c.cast("bigint")
-    return _let(F.struct(whole(good).alias("good"), whole(total).alias("total"), whole(draws).alias("draws"),
+    return let(F.struct(whole(good).alias("good"), whole(total).alias("total"), whole(draws).alias("draws"),
                          whole(low).alias("low"), whole(high).alias("high"), chance.alias("chance")), pick)
 
 
@@ -85,7 +78,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
         def draw(s: Column, q: Column) -> Column:
             chance = _uniform(F.lit(seed), F.col("first"), F.col("width"), q["source_no"])
-            return _let(hypergeometric(q["blocks"], s["total"], s["draws"], chance), lambda x: F.struct(
+            return let(hypergeometric(q["blocks"], s["total"], s["draws"], chance), lambda x: F.struct(
                 (s["total"] - q["blocks"]).alias("total"), (s["draws"] - x).alias("draws"),
                 F.concat(s["taken"], F.array(x)).alias("taken")))
 

@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.llm import decontaminate, mixing, near_duplicates, page_text, repeats, sharding
+from treelab.llm import (
+    chunks,
+    decontaminate,
+    line_chunks,
+    mixing,
+    near_duplicates,
+    page_text,
+    repeats,
+    sharding,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,7 +61,22 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: bytes in strings of 100 bytes that occur earlier, and a digest of the rest."""
-    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return _kept_bytes(repeats.remove_repeats(read_table(spark, folder, "documents")))
+
+
+def _kept_bytes(found: DataFrame) -> DataFrame:
     n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes in content-defined chunks that occur earlier, and a digest of the rest."""
+    return _kept_bytes(chunks.remove_repeated_chunks(read_table(spark, folder, "documents")))
+
+
+def repeated_line_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: lines in blocks that occur earlier, and the text without them."""
+    found = line_chunks.remove_repeated_blocks(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"] + 1)
+    return found.select("doc_id", F.col("n_lines").cast("bigint").alias("n_lines"), n_removed.alias("n_removed"), "removed", "text")

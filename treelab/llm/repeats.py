@@ -25,6 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treelab.llm.earlier import (
+    DIGITS,
+    MARKED,
+    REMOVED,
+    cut_out,
+    earlier_rows,
+    in_order,
+    mix64,
+    repeats_in_order,
+    spans_by_document,
+)
 from treelab.llm.words import utf8_bytes
 from treelab.plans.workspace import run_dir, write_table
 
@@ -36,17 +47,10 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 20) - 1)
 
 
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """Bijective scrambling of 64-bit values."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class RollingHash:
     """Hashes of any substrings of a byte array, from running sums of a polynomial."""
 
-    codes = _mix64(np.arange(1, 257, dtype=np.uint64))
+    codes = mix64(np.arange(1, 257, dtype=np.uint64))
     powers = np.ones(1, np.uint64)
     inverse = np.ones(1, np.uint64)
 
@@ -62,7 +66,7 @@ class RollingHash:
 
     def of(self, start, end) -> np.ndarray:
         """Hashes of data[start:end]; start and end are equally long arrays or slices."""
-        return _mix64((self.sums[end] - self.sums[start]) * self.inverse[start])
+        return mix64((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -96,72 +100,21 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anc
         start = at[first]
         end = at[np.concatenate((first[1:], [len(at)])) - 1] + 1
         place = places[start].astype(np.int64)
-        whole = _mix64(hashes.of(start, end + length - 1) + ((end - start) << 20 | place - start).astype(np.uint64))
+        whole = mix64(hashes.of(start, end + length - 1) + ((end - start) << 20 | place - start).astype(np.uint64))
         text = np.searchsorted(offsets, start + begin, "right") - 1
         found.append((grams[place], whole, text, start + begin - offsets[text], end - start))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else tuple(np.zeros(0, np.int64) for _ in range(5))
 
 
-DIGITS = "one bigint, two bigint, doc_id bigint, start bigint, windows int, repeated boolean"
-NAMES = ["one", "two", "doc_id", "start", "windows", "repeated"]
-
-
-def _rows(one, two, doc, start, windows) -> pa.RecordBatch:
-    """Rows for the sort. Among rows of this batch with equal digits only the earliest still has to
-    be compared; the others are repeats already, and get digits that spread them evenly."""
-    one, two, doc, start = one.astype(np.uint64), two.astype(np.uint64), doc.astype(np.int64), start.astype(np.int64)
-    order = np.lexsort((start, doc, two, one))
-    one, two, doc, start, windows = one[order], two[order], doc[order], start[order], windows[order]
-    same = np.concatenate(([False], (one[1:] == one[:-1]) & (two[1:] == two[:-1])))[:len(one)]
-    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(one)))) if len(one) else order
-    repeated = same & ((doc != doc[head]) | (start != start[head]))
-    one = np.where(repeated, _mix64(doc.astype(np.uint64) + _mix64(start.astype(np.uint64))), one)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(doc), pa.array(start),
-         pa.array(windows.astype(np.int32)), pa.array(repeated)], NAMES)
-
-
 def _digits(length: int, anchor: int):
     def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_bytes(batch.column(1))
             one, two, text, start, windows = window_runs(data, offsets, length, anchor)
-            yield _rows(one, two, batch.column(0).to_numpy()[text], start, windows)
+            yield earlier_rows(one, two, batch.column(0).to_numpy()[text], start, windows)
     return digits
 
 
-def _groups(edges: bool):
-    """Over rows in the order of their digits: keep the repeats and, with edges, the earliest row of
-    each text whose anchor has other texts too. The first and last anchor of a batch count as such,
-    since their group may go on elsewhere."""
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            one, two, doc, start = (batch.column(k).to_numpy() for k in range(4))
-            known = batch.column(5).to_numpy(zero_copy_only=False)
-            same = np.concatenate(([False], (one[1:] == one[:-1]) & (two[1:] == two[:-1])))
-            head = np.maximum.accumulate(np.where(same, 0, np.arange(n)))
-            head_doc, head_start = doc[head], start[head]
-            if last is not None and last[:2] == (one[0], two[0]):
-                head_doc, head_start = np.where(head == 0, last[2], head_doc), np.where(head == 0, last[3], head_start)
-            last = (one[-1], two[-1], head_doc[-1], head_start[-1])
-            repeated = known | (doc != head_doc) | (start != head_start)
-            keep = repeated
-            if edges:
-                change = np.flatnonzero(np.concatenate(([True], one[1:] != one[:-1])))
-                ends = np.concatenate((change[1:], [n]))
-                several = two[change] != two[ends - 1]
-                several[[0, -1]] = True
-                keep = repeated | np.repeat(several, ends - change)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2), batch.column(3), batch.column(4), pa.array(repeated)],
-                ["doc_id", "start", "windows", "repeated"]).filter(pa.array(keep))
-    return groups
-
-
 def _edge_windows(length: int):
     """Every window of the runs listed with a text, as rows for the sort."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,39 +129,10 @@ def _edge_windows(length: int):
                     found.append((hashes.of(at, at + length // 2), hashes.of(at, at + length), np.full(count, ids[row]), at + start))
             if found:
                 one, two, doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield _rows(one, two, doc, start, np.ones(len(one), np.int32))
+                yield earlier_rows(one, two, doc, start, np.ones(len(one), np.int32))
     return windows
 
 
-def _remove(length: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, spans = [], []
-            for text, runs in zip(batch.column(1), batch.column(2), strict=True):
-                data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                merged: list[list[int]] = []
-                for start, end in sorted((r["start"], r["start"] + r["windows"] + length - 1) for r in runs.as_py() or ()):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
-                cuts = [0, *(x for span in merged for x in span), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
-                spans.append([{"start": a, "end": b} for a, b in merged])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "kept", "spans"])
-    return remove
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("one", "two").sortWithinPartitions("one", "two", "doc_id", "start")
-
-
-def _runs_by_document(marked: DataFrame) -> DataFrame:
-    return marked.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-
-
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """(doc_id, kept, spans) per row of docs (doc_id, a whole number, and text): the bytes that stay,
     and the byte spans taken out.
@@ -222,12 +146,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    marked = "doc_id bigint, start bigint, windows int, repeated boolean"
-    runs = write_table(_in_order(texts.mapInArrow(_digits(length, anchor), DIGITS)).mapInArrow(_groups(True), marked), f"{folder}/runs")
-    edges = _runs_by_document(runs.where("not repeated"))
+    runs = write_table(in_order(texts.mapInArrow(_digits(length, anchor), DIGITS), by_range=True).mapInArrow(repeats_in_order(True), MARKED), f"{folder}/runs")
+    edges = spans_by_document(runs.where("not repeated"))
     windows = (texts.join(edges, texts["doc_id"] == edges["of"]).select("doc_id", "text", "runs")
                .mapInArrow(_edge_windows(length), DIGITS))
-    single = write_table(_in_order(windows).mapInArrow(_groups(False), marked), f"{folder}/windows")
-    repeats = _runs_by_document(runs.where("repeated").unionByName(single))
+    single = write_table(in_order(windows).mapInArrow(repeats_in_order(False), MARKED), f"{folder}/windows")
+    repeats = spans_by_document(runs.where("repeated").unionByName(single))
     return (texts.join(repeats, texts["doc_id"] == repeats["of"], "left").select("doc_id", "text", "runs")
-            .mapInArrow(_remove(length), "doc_id bigint, kept binary, spans array<struct<start:bigint,end:bigint>>"))
+            .mapInArrow(cut_out(length), REMOVED))
