@@ -16,6 +16,7 @@ from treelab.llm import (
     mixing,
     near_duplicates,
     page_text,
+    quality,
     repeats,
     sharding,
 )
@@ -80,3 +81,9 @@ def repeated_line_blocks(spark: SparkSession, folder: str) -> DataFrame:
     found = line_chunks.remove_repeated_blocks(read_table(spark, folder, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"] + 1)
     return found.select("doc_id", F.col("n_lines").cast("bigint").alias("n_lines"), n_removed.alias("n_removed"), "removed", "text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text statistics, whether it fails the plain rules, and whether it is kept."""
+    judged = quality.judge_documents(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), keep_text=False)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
