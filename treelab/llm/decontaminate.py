@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.llm.words import as_text
 from treelab.plans.workspace import run_dir, write_table
 
 WINDOW_WORDS = 10
@@ -173,5 +172,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents in which no benchmark passage occurs, with their own columns."""
-    plain = docs.select(F.struct(*docs.columns).alias("doc"), as_text("text").alias("text"))
-    return find_passages(plain, benchmark, **options).where(F.size("items") == 0).select("doc.*")
+    rest = [c for c in docs.columns if c != "text"]
+    found = find_passages(docs.select(F.struct(*rest).alias("doc"), "text"), benchmark, **options)
+    return found.where(F.size("items") == 0).select(*["text" if c == "text" else f"doc.{c}" for c in docs.columns])

@@ -166,6 +166,6 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as rows with the columns of docs: each document as often as the mix takes it. Of a
     copy that was cut, the whole document stays if at least half of it was taken."""
-    mixed = mix_sources(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source"), **options)
+    mixed = mix_sources(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "source"), keep_text=False, **options)
     whole = F.filter("copies", lambda c: 2 * c["words"] >= F.col("size"))
     return mixed.select("doc", F.explode(whole)).select("doc.*")

@@ -20,6 +20,7 @@ from treelab.llm import (
     repeats,
     sharding,
 )
+from treelab.llm.personal_data import PATTERNS, find_personal_data
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +88,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its text statistics, whether it fails the plain rules, and whether it is kept."""
     judged = quality.judge_documents(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), keep_text=False)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many mail addresses, IP addresses, card and phone numbers it holds, a digest
+    of their places, and the places of all personal data found."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+                        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
