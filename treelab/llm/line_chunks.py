@@ -27,7 +27,7 @@ def line_blocks(text: str | Column) -> Column:
         bounds = F.concat(F.array(F.lit(0)), cuts, F.array(count))
         return let(bounds, lambda b: F.filter(F.transform(F.slice(b, 1, F.size(b) - 1), lambda first, k: let(F.get(b, k + 1), lambda end: F.struct(
             first.alias("first"), (end - 1).alias("last"), F.array_join(F.slice(lines, first + 1, end - first), "\n").alias("block")))),
-            lambda x: (x["last"] > x["first"]) & (F.length(F.trim(x["block"])) > 0)))
+            lambda x: (x["last"] > x["first"]) & x["block"].rlike(r"[^ \t\n\x0B\f\r]")))
     return let(F.split(as_text(text), "\n"), blocks)
 
 

@@ -19,7 +19,7 @@ from treelab.llm.words import as_text
 from treelab.plans.workspace import run_dir, write_table
 
 SHARDS = 8
-ROUNDS = 6
+ROUNDS = 10
 
 
 def grant_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
@@ -29,8 +29,10 @@ def grant_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tup
     for to, free in enumerate(room):
         more = {a: n - granted[a, b] for (a, b), n in wanted.items() if b == to}
         total = sum(more.values())
-        for a, n in more.items():
-            granted[a, to] += n if total <= free else n * free // total
+        for a, n in more.items():  # each gets its share of what is left
+            part = n if total <= free else n * free // total
+            granted[a, to] += part
+            free, total = free - part, total - n
     return granted
 
 
@@ -72,9 +74,9 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
             f"{folder}/wishes{step}")
         wanted = {(r["shard"], r["goal"]): r["n"] for r in
                   wishes.where("shard <> goal").groupBy("shard", "goal").agg(F.count("*").alias("n")).collect()}
-        if not wanted:
-            break
         granted = grant_moves(wanted, room)
+        if not any(granted.values()):
+            break
         move = F.col("shard") * shards + F.col("goal")
         queue = line_up(wishes.withColumn("move", move), "move", ["link", "row_id"], "at", total)
         quota = reduce(lambda rest, flow: F.when(F.col("move") == flow[0][0] * shards + flow[0][1], flow[1]).otherwise(rest),
