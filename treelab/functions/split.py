@@ -31,13 +31,6 @@ def split_side(seed: int, keys: Sequence[str | Column], weights: Sequence[float]
     return F.when(split_bucket(seed, keys) < cut, F.lit("train")).otherwise(F.lit("test"))
 
 
-def keyed_split(df: DataFrame, keys: Sequence[str], seed: int = 42,
-                weights: Sequence[float] = (7, 3)) -> tuple[DataFrame, DataFrame]:
-    """(train, test) halves of df, chosen by key hash."""
-    side = split_side(seed, keys, weights)
-    return df.where(side == "train"), df.where(side == "test")
-
-
 # The keyed split of distinct instants in SQL, seed 42, weights 7 and 3.
 HOUR_KEYED_SPLIT_SQL = """
 SELECT instant,

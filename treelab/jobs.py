@@ -98,6 +98,14 @@ def demand_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 # Pages: trees
 
 
+def demand_tree_holdout_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout error per station of one demand tree for all stations of a city."""
+    rows = demand.current_model_rows(read_table(spark, folder, "city_hours"))
+    run = demand.run_demand_tree(spark, rows, run_dir(spark, "demand_tree_holdout_by_station"), ["instant"],
+                                 ["instant", "station_id"], 24)
+    return demand.error_by_station(spark.read.parquet(f"{run.out_dir}/rows"), run.scored)
+
+
 def page_tree_gini_header_read(spark: SparkSession, folder: str) -> DataFrame:
     return pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_tree_gini_header_read")).scored
 
@@ -125,6 +133,11 @@ def page_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.confusion_counts(run.scored)
 
 
+def page_tree_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lasting pages per decile of the gini tree's leaf probability."""
+    return pages.calibration(spark, pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_tree_calibration")))
+
+
 def page_model_save_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return pages.save_and_score(spark, _pages(spark, folder), run_dir(spark, "page_model_save_and_score"))
 
@@ -192,14 +205,27 @@ def page_lines_strip_split(spark: SparkSession, folder: str) -> DataFrame:
     return page_lines.strip_split(_page_lines(spark, folder))
 
 
+def _two_deliveries(df: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """df as it arrives: what came up to the middle of its time span, and what came later."""
+    middle = df.agg(F.min(time).alias("a"), F.max(time).alias("b")).select((F.col("a") + (F.col("b") - F.col("a")) / 2).alias("m")).first()["m"]
+    early = F.coalesce(F.col(time) <= F.lit(middle), F.lit(True))
+    return df.where(early), df.where(~early)
+
+
 def upsert_hour_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Current hourly records, merged into their table in two deliveries."""
     table = f"{run_dir(spark, 'upsert_hour_records')}/current"
-    return cur.merge_hour_records(spark, _hours(spark, folder), table).select(*HOUR_RECORD_COLUMNS)
+    first, second = _two_deliveries(_hours(spark, folder), "loaded_at")
+    cur.merge_hour_records(spark, first, table)
+    return cur.merge_hour_records(spark, second, table).select(*HOUR_RECORD_COLUMNS)
 
 
 def upsert_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Current pages, merged into their table in two deliveries."""
     table = f"{run_dir(spark, 'upsert_page_records')}/current"
-    return cur.merge_pages(spark, _pages(spark, folder), table).select(*PAGE_RECORD_COLUMNS)
+    first, second = _two_deliveries(_pages(spark, folder), "fetched_at")
+    cur.merge_pages(spark, first, table)
+    return cur.merge_pages(spark, second, table).select(*PAGE_RECORD_COLUMNS)
 
 
 # Feature tables, dictionaries and splits
@@ -226,11 +252,11 @@ def page_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_category_onehot_array(spark: SparkSession, folder: str) -> DataFrame:
     site = _pages(spark, folder)
-    return feat.category_onehot(cur.current_pages(site, PAGE_MODEL_COLUMNS), feat.category_dictionary(site))
+    return feat.category_onehot(cur.current_pages(site, ["alchemy_category"]), feat.category_dictionary(site))
 
 
 def page_category_frequency_index(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.frequency_index(feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS)))
+    return feat.frequency_index(feat.judged_pages(cur.current_pages(_pages(spark, folder), ["alchemy_category", "label"])))
 
 
 def page_assembled_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,17 +342,17 @@ def page_feature_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_score_roc_curve(spark: SparkSession, folder: str, score: str = "alchemy_category_score") -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), [score, "label"]))
     return ranking.roc_points(judged, score)
 
 
 def page_category_label_rates(spark: SparkSession, folder: str) -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), ["alchemy_category", "label"]))
     return feat.category_label_rates(judged)
 
 
 def page_category_index_unseen(spark: SparkSession, folder: str) -> DataFrame:
-    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), ["alchemy_category", "label"]))
     side = split_side(42, ["urlid"])
     return feat.index_with_unseen(judged.where(side == "train"), judged.where(side == "test"))
 

@@ -21,8 +21,10 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest `order` tuple, columns kept in order."""
     columns = list(columns or df.columns)
-    best = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*key).agg(best.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in columns])
+    rest = [c for c in columns if c not in key] or [order[0]]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    # The keys come from the grouping itself, so filters on them reach the scan.
+    return df.groupBy(*key).agg(best.alias("_row")).select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in columns])
 
 
 def keyed_hour_records(deliveries: DataFrame) -> DataFrame:
@@ -50,41 +52,53 @@ def current_pages(deliveries: DataFrame, columns: list[str] | None = None) -> Da
     return latest_per_key(deliveries.select(*cols), ["urlid"], ["fetched_at"], cols)
 
 
-SNAPSHOT_PREFIX = "snapshot="
+VERSION_PREFIX = "version="
+BUCKETS = 64
 
 
-def latest_snapshot(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the newest complete snapshot of a merged table, or None for a new table."""
-    done = [name for name in list_children(spark, table_path)
-            if name.startswith(SNAPSHOT_PREFIX) and path_exists(spark, f"{table_path}/{name}/_SUCCESS")]
-    return f"{table_path}/{max(done)}" if done else None
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    return [name for name in list_children(spark, table_path) if name.startswith(VERSION_PREFIX)]
 
 
-def merge_into_table(spark: SparkSession, batch: DataFrame, table_path: str,
-                     reduce_fn) -> DataFrame:
+def current_buckets(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Newest folder of each key bucket of a merged table; versions that were not finished don't count."""
+    found: dict[int, str] = {}
+    for version in _versions(spark, table_path):
+        if path_exists(spark, f"{table_path}/{version}/_SUCCESS"):
+            for name in list_children(spark, f"{table_path}/{version}"):
+                if name.startswith("bucket="):
+                    found[int(name.removeprefix("bucket="))] = f"{table_path}/{version}/{name}"
+    return found
+
+
+def merge_into_table(spark: SparkSession, batch: DataFrame, table_path: str, key: Sequence[str], reduce_fn) -> DataFrame:
     """Merge a batch of deliveries into a persistent current table and return the new table.
 
-    The table is a series of Parquet snapshots; a merge reads the newest, unions the batch,
-    reduces with `reduce_fn` and writes the next snapshot. Readers only ever see complete
-    snapshots, and because the reduction is idempotent and order-free, merging the same
-    deliveries twice, or in any batching, gives the same table.
+    The table is kept in buckets by a hash of the natural key. A merge reads the buckets that the batch
+    touches, reduces them with the batch, and writes just those as the next version. Readers take the
+    newest finished version of each bucket, so a merge that stopped halfway changes nothing and the next
+    one goes on. The reduction is idempotent and order-free: merging deliveries twice, or in any
+    batching, gives the same table.
     """
-    current = latest_snapshot(spark, table_path)
+    bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
+    before = current_buckets(spark, table_path)
+    touched = {r["bucket"] for r in bucketed.select("bucket").distinct().collect()} if before else set()  # at most BUCKETS
     merged = batch
-    if current is not None:
-        merged = spark.read.parquet(current).select(*batch.columns).unionByName(batch)
-    version = 1 if current is None else int(current.rsplit(SNAPSHOT_PREFIX, 1)[1]) + 1
-    target = f"{table_path}/{SNAPSHOT_PREFIX}{version:06d}"
-    reduce_fn(merged).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    if old := [before[b] for b in sorted(touched & before.keys())]:
+        merged = spark.read.schema(batch.schema).parquet(*old).unionByName(batch)
+    number = 1 + max((int(v.removeprefix(VERSION_PREFIX)) for v in _versions(spark, table_path)), default=0)
+    reduced = reduce_fn(merged).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
+    reduced.write.partitionBy("bucket").parquet(f"{table_path}/{VERSION_PREFIX}{number:06d}")
+    now = current_buckets(spark, table_path)
+    return spark.read.schema(batch.schema).parquet(*now.values()) if now else batch.limit(0)
 
 
 def merge_hour_records(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
-    return merge_into_table(spark, keyed_hour_records(deliveries), table_path, current_hour_records)
+    return merge_into_table(spark, keyed_hour_records(deliveries), table_path, ["station_id", "dteday", "hr"], current_hour_records)
 
 
 def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
-    return merge_into_table(spark, deliveries.select(*PAGE_RECORD_COLUMNS), table_path, current_pages)
+    return merge_into_table(spark, deliveries.select(*PAGE_RECORD_COLUMNS), table_path, ["urlid"], current_pages)
 
 
 # The current hourly records in SQL: latest loaded_at per (station_id, trimmed dteday, hr),

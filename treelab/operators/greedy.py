@@ -14,24 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treelab.operators.prefix import running_totals
+from treelab.operators.stats import variance_gain
 from treelab.plans.workspace import write_table
 
-# Gains are compared after rounding to this many digits relative to the node's impurity, so
-# splits that are equal in exact arithmetic but differ in the last bits of a float sum tie.
-GAIN_DIGITS = 9
 
-
-def _impurity(kind: str, n: Column, a: Column, b: Column) -> Column:
-    """n times the node impurity. Variance: a = sum, b = sum of squares. Classes: a = positives."""
+def _gain(kind: str, n: Column, a: Column, left_n: Column, left_a: Column) -> Column:
+    """Impurity of n rows minus that of both sides, times rows. a is the label sum, or the positives.
+    Built from counts and sums alone, so equal splits tie exactly and a split that leaves both sides
+    with the parent's mean gains exactly nothing."""
     if kind == "variance":
-        return F.when(n > 0, b - a * a / n).otherwise(0.0)
-    p = F.when(n > 0, a / n).otherwise(0.0)
+        return variance_gain(n, a, left_n, left_a)
     if kind == "gini":
-        return n * (1.0 - p * p - (1.0 - p) * (1.0 - p))
+        return 2.0 * variance_gain(n, a, left_n, left_a)
     if kind == "entropy":
-        def h(x):
-            return F.when((x > 0) & (x < 1), -x * F.log2(x)).otherwise(0.0)
-        return n * (h(p) + h(1.0 - p))
+        def part(count, all_of):
+            return F.when(count > 0, count * F.log2(all_of / count)).otherwise(0.0)
+
+        def side(rows, positives):
+            return part(positives, rows) + part(rows - positives, rows)
+        drop = side(n, a) - (side(left_n, left_a) + side(n - left_n, a - left_a))
+        return F.when(left_a * n == a * left_n, 0.0).otherwise(drop)
     raise ValueError(f"unknown impurity {kind}")
 
 
@@ -41,18 +43,12 @@ def greedy_tree(rows: DataFrame, label: str, kind: str, max_depth: int, work_dir
     threshold and is_leaf. Value at most the threshold goes left; the best split has the
     largest positive gain, ties to the lowest slot and then the lowest threshold."""
     spark = rows.sparkSession
-    if kind == "variance":
-        mean = rows.agg(F.avg(label).alias("_mu")).first()["_mu"] or 0.0
-        y = F.col(label) - F.lit(mean)
-    else:
-        mean = 0.0
-        y = F.col(label)
-    current = rows.select(F.lit(1).alias("node"), "features", y.alias("y"))
+    current = rows.select(F.lit(1).alias("node"), "features", F.col(label).alias("y"))
     current = write_table(current, f"{work_dir}/level_0")
     levels = []
     for depth in range(max_depth + 1):
         node_stats = current.groupBy("node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("y").alias("a"), F.sum(F.col("y") * F.col("y")).alias("b"))
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("a"))
         if depth == max_depth:
             levels.append(node_stats.select("node", F.lit(depth).alias("depth"), "n", "a",
                                             F.lit(None).cast("int").alias("slot"),
@@ -60,20 +56,15 @@ def greedy_tree(rows: DataFrame, label: str, kind: str, max_depth: int, work_dir
             break
         long = current.select("node", F.posexplode("features").alias("slot", "value"), "y")
         stats = long.groupBy("node", "slot", "value").agg(
-            F.count(F.lit(1)).alias("vn"), F.sum("y").alias("va"), F.sum(F.col("y") * F.col("y")).alias("vb"))
-        cum = running_totals(stats, ["node", "slot"], "value", ["vn", "va", "vb"], next_value=True)
+            F.count(F.lit(1)).alias("vn"), F.sum("y").alias("va"))
+        cum = running_totals(stats, ["node", "slot"], "value", ["vn", "va"], next_value=True)
         cand = cum.where(F.col("next_value").isNotNull()).join(node_stats, "node")
-        ln, la, lb = F.col("cum_vn"), F.col("cum_va"), F.col("cum_vb")
-        parent = _impurity(kind, F.col("n"), F.col("a"), F.col("b"))
-        gain = parent - _impurity(kind, ln, la, lb) - _impurity(kind, F.col("n") - ln, F.col("a") - la,
-                                                                  F.col("b") - lb)
-        scale = F.when(parent > 0, parent).otherwise(F.lit(1.0))
+        gain = _gain(kind, F.col("n"), F.col("a"), F.col("cum_vn"), F.col("cum_va"))
         cand = cand.select("node", F.col("slot").cast("int").alias("slot"),
-                           ((F.col("value") + F.col("next_value")) / 2.0).alias("threshold"),
-                           gain.alias("gain"), F.round(gain / scale, GAIN_DIGITS).alias("key"))
-        best = (cand.where(F.col("key") > 0).groupBy("node")
+                           ((F.col("value") + F.col("next_value")) / 2.0).alias("threshold"), gain.alias("gain"))
+        best = (cand.where(F.col("gain") > 0).groupBy("node")
                 .agg(F.max_by(F.struct("slot", "threshold"),
-                              F.struct(F.col("key"), -F.col("slot"), -F.col("threshold"))).alias("s"))
+                              F.struct(F.col("gain"), -F.col("slot"), -F.col("threshold"))).alias("s"))
                 .select("node", F.col("s.slot").alias("slot"), F.col("s.threshold").alias("threshold")))
         best = write_table(best, f"{work_dir}/splits_{depth}")
         levels.append(node_stats.join(best, "node", "left").select(
@@ -87,7 +78,6 @@ def greedy_tree(rows: DataFrame, label: str, kind: str, max_depth: int, work_dir
     nodes = levels[0]
     for level in levels[1:]:
         nodes = nodes.unionByName(level)
-    a = F.col("a") + F.col("n") * F.lit(mean) if kind == "variance" else F.col("a")
     return nodes.select(F.col("node").cast("int").alias("node_id"), F.col("depth").cast("int").alias("depth"),
-                        F.col("n").cast("bigint").alias("n"), a.alias("a"), "slot", "threshold",
+                        F.col("n").cast("bigint").alias("n"), "a", "slot", "threshold",
                         F.col("slot").isNull().alias("is_leaf"))

@@ -10,25 +10,23 @@ most `limit` categories use a window over those few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treelab.operators.prefix import running_totals
 
 
-def _sse(n, s, ss):
-    """Sum of squared errors around the mean from count, sum and sum of squares."""
-    return F.when(n > 0, ss - s * s / n).otherwise(F.lit(0.0))
+def variance_gain(n: Column, s: Column, left_n: Column, left_s: Column) -> Column:
+    """Drop in squared error when n rows with label sum s split into left_n rows with sum left_s and
+    the rest. It needs no sum of squares and no mean, so one split reached through two features gives
+    the same number to the last bit while the sums are whole."""
+    apart = left_s * n - s * left_n
+    return apart * apart / (n.cast("double") * left_n * (n - left_n))
 
 
 def value_stats(long: DataFrame, label: str) -> DataFrame:
-    """(slot, feature, value) -> n, s, ss of the label, centred on its overall mean for accuracy."""
-    mean = long.agg(F.avg(label).alias("_mu"))
-    # mean is a single row.
-    centred = long.crossJoin(F.broadcast(mean)).withColumn("_y", F.col(label) - F.col("_mu"))
-    return centred.groupBy("slot", "feature", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"), F.sum(F.col("_y") * F.col("_y")).alias("ss"),
-        F.first("_mu").alias("mu"), F.avg(label).alias("raw_mean"))
+    """(slot, feature, value) -> count n and sum s of the label."""
+    return long.groupBy("slot", "feature", "value").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"))
 
 
 def best_threshold_splits(long: DataFrame, label: str) -> DataFrame:
@@ -40,17 +38,15 @@ def best_threshold_splits(long: DataFrame, label: str) -> DataFrame:
     for a feature with one distinct value).
     """
     stats = value_stats(long, label)
-    totals = stats.groupBy("slot", "feature").agg(
-        F.sum("n").alias("tn"), F.sum("s").alias("ts"), F.sum("ss").alias("tss"))
-    cum = running_totals(stats, ["slot", "feature"], "value", ["n", "s", "ss"], next_value=True)
+    totals = stats.groupBy("slot", "feature").agg(F.sum("n").alias("tn"), F.sum("s").alias("ts"))
+    cum = running_totals(stats, ["slot", "feature"], "value", ["n", "s"], next_value=True)
     cand = cum.where(F.col("next_value").isNotNull()).join(totals, ["slot", "feature"])
-    ln, ls, lss = F.col("cum_n"), F.col("cum_s"), F.col("cum_ss")
-    rn, rs, rss = F.col("tn") - ln, F.col("ts") - ls, F.col("tss") - lss
-    gain = _sse(F.col("tn"), F.col("ts"), F.col("tss")) - _sse(ln, ls, lss) - _sse(rn, rs, rss)
+    ln, ls = F.col("cum_n"), F.col("cum_s")
+    rn, rs = F.col("tn") - ln, F.col("ts") - ls
     cand = cand.select(
         "slot", "feature", ((F.col("value") + F.col("next_value")) / 2.0).alias("threshold"),
-        ln.alias("n_left"), rn.alias("n_right"), (ls / ln + F.col("mu")).alias("mean_left"),
-        (rs / rn + F.col("mu")).alias("mean_right"), gain.alias("gain"))
+        ln.alias("n_left"), rn.alias("n_right"), (ls / ln).alias("mean_left"), (rs / rn).alias("mean_right"),
+        variance_gain(F.col("tn"), F.col("ts"), ln, ls).alias("gain"))
     best = cand.groupBy("slot", "feature").agg(
         F.max_by(F.struct(*[F.col(c) for c in ("threshold", "n_left", "n_right", "mean_left", "mean_right", "gain")]),
                  F.struct(F.col("gain"), -F.col("threshold"))).alias("b"))
@@ -86,20 +82,18 @@ def categorical_splits(long: DataFrame, label: str, limit: int = 24) -> DataFram
     stats = value_stats(long, label)
     small = stats.join(distinct_counts(long).where(F.col("n_distinct") <= limit), ["slot", "feature"])
     # At most `limit` rows per feature.
-    order = Window.partitionBy("feature").orderBy("raw_mean", "value")
+    order = Window.partitionBy("feature").orderBy(F.col("s") / F.col("n"), "value")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     everything = Window.partitionBy("feature")
     cum = small.select(
         "slot", "feature", "value", "n_distinct",
         F.row_number().over(order).alias("pos"),
-        F.sum("n").over(upto).alias("ln"), F.sum("s").over(upto).alias("ls"), F.sum("ss").over(upto).alias("lss"),
+        F.sum("n").over(upto).alias("ln"), F.sum("s").over(upto).alias("ls"),
         F.sum("n").over(everything).alias("tn"), F.sum("s").over(everything).alias("ts"),
-        F.sum("ss").over(everything).alias("tss"),
         F.array_sort(F.collect_list("value").over(upto)).alias("left_values"))
     cand = cum.where(F.col("pos") < F.col("n_distinct"))
-    rn, rs, rss = F.col("tn") - F.col("ln"), F.col("ts") - F.col("ls"), F.col("tss") - F.col("lss")
-    gain = (_sse(F.col("tn"), F.col("ts"), F.col("tss")) - _sse(F.col("ln"), F.col("ls"), F.col("lss"))
-            - _sse(rn, rs, rss))
+    rn = F.col("tn") - F.col("ln")
+    gain = variance_gain(F.col("tn"), F.col("ts"), F.col("ln"), F.col("ls"))
     cand = cand.select("slot", "feature", "left_values", F.col("ln").alias("n_left"), rn.alias("n_right"),
                        gain.alias("gain"), "pos")
     best = cand.groupBy("slot", "feature").agg(
@@ -124,12 +118,13 @@ def category_maps(long: DataFrame, limit: int = 24) -> DataFrame:
     return cat.unionByName(cont)
 
 
-def bin_edges(long: DataFrame, bins: int, accuracy: int = 100_000) -> DataFrame:
+def bin_edges(long: DataFrame, bins: int, accuracy: int = 100_000, error: float = 0.01) -> DataFrame:
     """Split candidates per feature for a tree with `bins` bins.
 
     A feature with at most `bins` distinct values gets the exact midpoints between adjacent
-    values. Otherwise edge k stands for the k/bins quantile, from Spark's mergeable quantile
-    sketch; repeated edges keep their first k, so edges strictly increase.
+    values. Otherwise the candidates are the k/bins quantiles from Spark's mergeable quantile
+    sketch. An edge's k comes from the share of values it really covers, and it is kept if that share
+    is within `error` of k/bins: where one value holds many rows, the k that fall inside it have no edge.
     """
     counts = distinct_counts(long)
     values = long.select("slot", "feature", "value").distinct()
@@ -145,7 +140,17 @@ def bin_edges(long: DataFrame, bins: int, accuracy: int = 100_000) -> DataFrame:
     probs = [k / bins for k in range(1, bins)]
     quant = (long.join(F.broadcast(many_features), ["slot", "feature"])
              .groupBy("slot", "feature").agg(F.percentile_approx("value", probs, accuracy).alias("_q")))
-    # many_features holds one row per feature slot.
-    exploded = quant.select("slot", "feature", F.posexplode("_q").alias("pos", "edge"))
-    firsts = exploded.groupBy("slot", "feature", "edge").agg((F.min("pos") + 1).cast("int").alias("k"))
-    return mids.unionByName(firsts.select("slot", "feature", "k", "edge"))
+    # One row per feature slot, with at most `bins` edges.
+    edges = quant.select("slot", "feature", F.array_distinct("_q").alias("edges"))
+    covered = (long.join(F.broadcast(edges), ["slot", "feature"])
+               .withColumn("pos", F.size(F.filter("edges", lambda e: e < F.col("value"))))
+               .groupBy("slot", "feature", "edges", "pos").agg(F.count(F.lit(1)).alias("n")))
+    by_feature = Window.partitionBy("slot", "feature")
+    upto = by_feature.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.sum("n").over(upto) / F.sum("n").over(by_feature)
+    placed = (covered.select("slot", "feature", F.get("edges", F.col("pos")).alias("edge"), share.alias("share"))
+              .withColumn("k", F.round(F.col("share") * bins).cast("int"))
+              .withColumn("off", F.abs(F.col("share") - F.col("k") / bins))
+              .where(F.col("edge").isNotNull() & F.col("k").between(1, bins - 1) & (F.col("off") <= error)))
+    nearest = placed.groupBy("slot", "feature", "k").agg(F.min_by("edge", F.struct("off", "edge")).alias("edge"))
+    return mids.unionByName(nearest.select("slot", "feature", "k", "edge"))

@@ -57,6 +57,21 @@ def page_pipeline(impurity: str = "gini", max_depth: int = 10, max_bins: int = 1
     ])
 
 
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def fit_order(train: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The columns a fit needs, dealt and sorted by keys.
+
+    Above some ten thousand rows the tree draws its split candidates from a sample, which depends on
+    the partition and place of each row. In this order both depend on the rows alone, so every job that
+    fits on the same rows gets the same tree. Rows equal in all keys have to be equal in all columns.
+    """
+    parts = -(-max(train.count(), 1) // ROWS_PER_FIT_PARTITION)
+    wanted = list(dict.fromkeys([*keys, *columns]))
+    return train.select(*wanted).repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
 def tree_stage(model: PipelineModel):
     return model.stages[-1]
 

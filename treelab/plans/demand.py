@@ -7,7 +7,7 @@ the scored table and one metrics row. Only the fitted tree reaches the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -18,7 +18,7 @@ from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL
 from treelab.functions.split import split_side
 from treelab.operators.current import current_hour_records
 from treelab.operators.features import zero_filled
-from treelab.operators.trees import demand_pipeline, heap_numbered, leaf_count, rmse, saved_nodes, tree_stage
+from treelab.operators.trees import demand_pipeline, fit_order, heap_numbered, leaf_count, rmse, saved_nodes, tree_stage
 from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import hour_lines
 
@@ -33,7 +33,6 @@ class DemandRun:
     train: DataFrame
     scored: DataFrame
     metrics: DataFrame
-    extra: dict = field(default_factory=dict)
 
 
 def model_rows(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -66,7 +65,8 @@ def with_side(rows: DataFrame, key: list[str], seed: int = 42) -> DataFrame:
 
 def fit_demand(train: DataFrame, max_categories: int | None, max_depth: int = 10, max_bins: int = 100,
                seed: int = 42) -> PipelineModel:
-    return demand_pipeline(max_categories, max_depth, max_bins, seed).fit(train)
+    columns = [*HOUR_FEATURES, HOUR_LABEL]
+    return demand_pipeline(max_categories, max_depth, max_bins, seed).fit(fit_order(train, columns, columns))
 
 
 def _output(scored: DataFrame, keep: list[str]) -> DataFrame:
@@ -120,6 +120,16 @@ def error_by_hour(scored: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(HOUR_LABEL), 2))).alias("rmse"))
 
 
+def error_by_station(rows: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per station: records on both sides, and mean count, mean prediction and rmse of the holdout."""
+    sides = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("side") == "train").alias("n_train"),
+                                           F.count_if(F.col("side") == "test").alias("n_test"))
+    errors = scored.groupBy(F.col("station_id").alias("_station")).agg(
+        F.avg(HOUR_LABEL).alias("mean_cnt"), F.avg("prediction").alias("mean_prediction"),
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(HOUR_LABEL), 2))).alias("rmse"))
+    return sides.join(errors, F.col("station_id").eqNullSafe(F.col("_station")), "left").drop("_station")
+
+
 def param_sweep(spark: SparkSession, bike_hours: DataFrame, out_dir: str,
                 depths=(5, 10, 15), bins=(32, 100), seed: int = 42) -> DataFrame:
     """Train and holdout RMSE of the limit-24 tree for every (max_depth, max_bins)."""

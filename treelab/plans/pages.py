@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treelab.functions.schemas import PAGE_MODEL_COLUMNS, PAGE_NUMERIC
@@ -24,7 +24,7 @@ from treelab.functions.text import is_number
 from treelab.operators.current import current_pages
 from treelab.operators.features import category_dictionary, judged_pages, onehot, zero_filled
 from treelab.operators.ranking import auc_small
-from treelab.operators.trees import heap_numbered, leaf_count, page_pipeline, saved_nodes, score_pages
+from treelab.operators.trees import fit_order, heap_numbered, leaf_count, page_pipeline, saved_nodes, score_pages
 from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import page_lines
 
@@ -44,7 +44,8 @@ def page_model_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def fit_pages(train: DataFrame, impurity: str = "gini", max_depth: int = 10, max_bins: int = 14,
               seed: int = 42) -> PipelineModel:
-    return page_pipeline(impurity, max_depth, max_bins, seed).fit(train)
+    columns = ["alchemy_category", *PAGE_NUMERIC, "label"]
+    return page_pipeline(impurity, max_depth, max_bins, seed).fit(fit_order(train, columns, columns))
 
 
 def run_page_tree(spark: SparkSession, rows: DataFrame, out_dir: str, key: list[str], keep: list[str],
@@ -105,7 +106,8 @@ def entropy_lines(spark: SparkSession, page_lines_df: DataFrame, out_dir: str, s
                           split_side(seed, ["file", "line_no"]).alias("side"))
     train, test = write_split_table(data, f"{out_dir}/rows")
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="entropy",
-                                  maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(train)
+                                  maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(
+        fit_order(train, ["file", "line_no"], ["features", "label"]))
     model = PipelineModel(stages=[tree])
     model.write().save(f"{out_dir}/model")
     scored = write_table(model.transform(test).select(
@@ -150,6 +152,21 @@ def auc_by_score_kind(spark: SparkSession, run: PageRun) -> DataFrame:
             .crossJoin(parts["hard"].select(F.col("auc").alias("auc_hard"))))
 
 
+def calibration(spark: SparkSession, run: PageRun) -> DataFrame:
+    """Per decile of the leaf probability over the holdout: pages, positives, their rate and the range
+    of probabilities. Pages with equal probability share a decile."""
+    test = spark.read.parquet(f"{run.out_dir}/rows").where(F.col("side") == "test")
+    leaves = write_table(score_pages(run.model, test).groupBy("probability").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives")), f"{run.out_dir}/leaves")
+    # One row per distinct leaf probability, at most 2^depth.
+    below = F.coalesce(F.sum("n").over(Window.orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    decile = (1 + F.floor(10 * below / F.sum("n").over(Window.partitionBy()))).cast("int")
+    return leaves.withColumn("decile", decile).groupBy("decile").agg(
+        F.sum("n").alias("n_pages"), F.sum("positives").alias("positives"), (F.sum("positives") / F.sum("n")).alias("rate"),
+        F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"),
+        (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("mean_probability"))
+
+
 def confusion_counts(scored: DataFrame) -> DataFrame:
     """Holdout counts for each (label, prediction) pair of 0 and 1, empty pairs included."""
     spark = scored.sparkSession

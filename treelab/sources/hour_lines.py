@@ -21,21 +21,26 @@ from treelab.functions.text import (
     split_literal,
     strip_one_cr,
 )
+from treelab.plans.workspace import run_dir, write_table
 
 MISSING_MARKERS = ["", "?", "NA"]
 N_FIELDS = len(HOUR_EXPORT_COLUMNS)
 
 
 def file_headers(lines: DataFrame, text: str = "line") -> DataFrame:
-    """(file, header): the text of each file's first line."""
-    return lines.groupBy("file").agg(F.min_by(F.col(text), F.col("line_no")).alias("header"))
+    """(file, header): the text of each file's first line, written as a small table of its own.
+
+    Only file names and line numbers are grouped. Both small tables are written first, so their sizes
+    are known when they are joined with the lines, and the lines stay where they are."""
+    out = run_dir(lines.sparkSession, "file_headers")
+    first = write_table(lines.groupBy("file").agg(F.min("line_no").alias("line_no")), f"{out}/first")
+    return write_table(lines.join(first, ["file", "line_no"]).select("file", F.col(text).alias("header")), f"{out}/headers")
 
 
 def with_header(lines: DataFrame, text: str = "line") -> DataFrame:
     """Lines with their file's header text beside them.
 
-    The per-file header table is tiny next to the lines; the join lets adaptive execution
-    broadcast it when it is small and split a very large file's lines when it is not.
+    Spark broadcasts the header table while it is small, and joins by file when it isn't.
     """
     return lines.join(file_headers(lines, text), "file", "left")
 
@@ -200,11 +205,6 @@ def parse_disagreement(lines: DataFrame) -> DataFrame:
     return literal_reading(lines).where(F.col("reason").isNotNull())
 
 
-def hour_feature_columns(df: DataFrame) -> list[Column]:
-    """The 11 feature columns with null read as 0.0."""
-    return [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in HOUR_FEATURES]
-
-
 # Lines that differ from their file's first line, in SQL.
 DROP_HEADER_LINES_SQL = """
 SELECT l.file, l.line_no, l.line

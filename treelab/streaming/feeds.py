@@ -52,7 +52,7 @@ def run_stream(spark: SparkSession, source_dir: str, schema: T.StructType, check
 def hour_end(df: DataFrame) -> F.Column:
     """End of a record's hour: trimmed dteday plus hr plus one hour (null when invalid)."""
     day = F.trim(F.col("dteday"))
-    start = F.when(F.coalesce(is_valid_date(day), F.lit(False)) & F.col("hr").isNotNull(),
+    start = F.when(F.coalesce(is_valid_date(day), F.lit(False)) & F.col("hr").between(0, 23),
                    F.to_timestamp_ntz(day, F.lit("yyyy-MM-dd")))
     return start + F.make_dt_interval(F.lit(0), (F.col("hr") + 1).cast("int"))
 
@@ -67,7 +67,7 @@ def split_late(batch: DataFrame, hours: int = LATE_AFTER_HOURS) -> tuple[DataFra
     return flagged.where(~F.col("_late")).drop("_late"), flagged.where(F.col("_late")).drop("_late")
 
 
-def ingest_hours_late(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str) -> DataFrame:
+def ingest_hours_late(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream hourly deliveries: divert late and invalid rows to <out>/late, merge on-time rows
     into the current table (latest loaded_at per station, day and hour, ties by instant)."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -76,7 +76,7 @@ def ingest_hours_late(spark: SparkSession, source_dir: str, schema: T.StructType
         write_epoch(late, f"{out_dir}/late", epoch_id)
         write_epoch(current_hour_records(on_time), f"{out_dir}/updates", epoch_id)
 
-    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle)
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     return current_hours_view(spark, out_dir, schema)
 
 
@@ -90,27 +90,32 @@ def _records_schema(schema: T.StructType, columns: list[str]) -> T.StructType:
     return T.StructType([by_name[c] for c in columns])
 
 
-def ingest_hour_files(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str) -> DataFrame:
+def ingest_hour_files(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream landing files of export lines (file, line_no, line): parse each as the batch
-    ingest does, append typed rows to <out>/typed and bad lines to <out>/quarantine. A file
-    landing twice adds no row twice: the typed table is read once per (file, line_no)."""
+    ingest does, append typed rows to <out>/typed and bad lines to <out>/quarantine. The names of
+    ingested files are kept in <out>/files, and a file that lands again is passed over."""
+    names = T.StructType([T.StructField("file", T.StringType())])
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = hour_lines.classify_lines(batch).persist()
+        seen = read_epochs(spark, f"{out_dir}/files", names, before=epoch_id).distinct()
+        new = batch.join(seen, "file", "left_anti").dropDuplicates(["file", "line_no"]).persist()
+        classified = hour_lines.classify_lines(new).persist()
         write_epoch(classified.where(F.col("kind") == "good").select("file", "line_no", *HOUR_EXPORT_COLUMNS),
                     f"{out_dir}/typed", epoch_id)
         write_epoch(classified.where(F.col("kind") == "bad").select("file", "line_no", "line", "reason"),
                     f"{out_dir}/quarantine", epoch_id)
+        write_epoch(new.select("file").distinct(), f"{out_dir}/files", epoch_id)
         classified.unpersist()
+        new.unpersist()
 
-    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle)
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     typed_schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())]
                                 + list(hour_lines.hour_export_schema().fields))
-    typed = read_epochs(spark, f"{out_dir}/typed", typed_schema)
-    return latest_per_key(typed, ["file", "line_no"], ["file", "line_no"], typed.columns)
+    return read_epochs(spark, f"{out_dir}/typed", typed_schema)
 
 
 def score_hours(spark: SparkSession, source_dir: str, schema: T.StructType, model_dir: str,
-                out_dir: str) -> DataFrame:
+                out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream hourly deliveries and score each with a saved demand model (loaded once),
     keeping per natural key the prediction of the delivery the merge keeps."""
     model = PipelineModel.load(model_dir)
@@ -122,7 +127,7 @@ def score_hours(spark: SparkSession, source_dir: str, schema: T.StructType, mode
         scored = model.transform(latest.select(*keys, *zero_filled(HOUR_FEATURES)))
         write_epoch(scored.select(*cols, "prediction"), f"{out_dir}/updates", epoch_id)
 
-    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle)
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     out_schema = T.StructType([T.StructField("station_id", T.LongType()), T.StructField("dteday", T.StringType()),
                                T.StructField("hr", T.DoubleType()), T.StructField("loaded_at", T.TimestampNTZType()),
                                T.StructField("instant", T.LongType()), T.StructField("cnt", T.DoubleType()),
@@ -135,7 +140,7 @@ def score_hours(spark: SparkSession, source_dir: str, schema: T.StructType, mode
 # Page deliveries
 
 
-def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str) -> DataFrame:
+def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream page deliveries, keeping one current row per urlid (greatest fetched_at).
 
     Each micro-batch also records how many of its rows were exact repeats (same urlid and
@@ -163,12 +168,12 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
         write_epoch(latest, f"{out_dir}/updates", epoch_id)
         rows.unpersist()
 
-    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle)
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     return current_pages(read_epochs(spark, f"{out_dir}/updates", record_schema))
 
 
 def score_pages_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_dir: str,
-                       out_dir: str) -> DataFrame:
+                       out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream page deliveries and score each with a saved page model (loaded once), keeping
     per urlid the scores of its latest crawl."""
     model = PipelineModel.load(model_dir)
@@ -179,7 +184,7 @@ def score_pages_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
         scored = score_pages(model, rows).select("urlid", "fetched_at", "label", "prediction", "probability")
         write_epoch(scored, f"{out_dir}/updates", epoch_id)
 
-    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle)
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     out_schema = T.StructType([T.StructField("urlid", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
                                T.StructField("label", T.DoubleType()), T.StructField("prediction", T.DoubleType()),
                                T.StructField("probability", T.DoubleType())])
