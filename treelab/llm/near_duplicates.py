@@ -208,14 +208,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
         f"{folder}/copies")
 
     # Buckets with two members or more; those with the same members are one.
-    bands = copies.select("id", "digest", "size", F.explode("bands").alias("band"))
-    buckets = (bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("members"),
-                                         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"),
-                                         F.sum("size").alias("shingles"))
-               .where("hub <> last")
-               .groupBy("hub", "members", "who").agg(F.min("band").alias("band"), F.first("shingles").alias("shingles")))
-    buckets = write_table(buckets.select("band", "hub", "shingles"), f"{folder}/buckets")
-    members = write_table(bands.join(buckets, "band").select("band", "hub", "shingles", "id", "digest"), f"{folder}/members")
+    bands = copies.select("id", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").drop("last")
+    shared = write_table(bands.join(buckets, "band").join(copies.select("id", "digest", "size"), "id"), f"{folder}/shared")
+    alike = shared.groupBy("band", "hub").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"),
+                                              F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+    once = alike.groupBy("hub", "members", "who").agg(F.min_by(F.struct("band", "shingles"), "band").alias("x")).select("x.*")
+    members = write_table(shared.join(once, "band").select("band", "hub", "shingles", "id", "digest"), f"{folder}/members")
     wanted = members.select("id", "digest").distinct()
     sets = (texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi").select("doc_id", "text")
             .mapInArrow(_sets, "id bigint, digest binary, shingles binary"))
