@@ -58,3 +58,20 @@ def test_pages_one_row_per_urlid(spark, odd_dir, scratch_dir):
     assert current.join(latest, "urlid").where(F.col("fetched_at") != F.col("m")).count() == 0
     merged = merge_pages(spark, site, f"{scratch_dir}/pages")
     assert merged.exceptAll(current).count() == 0
+
+
+def test_merge_goes_on_after_a_halfway_write_and_rewrites_only_touched_buckets(spark, odd_dir, scratch_dir):
+    from treelab.operators.current import current_buckets
+
+    table = f"{scratch_dir}/hours"
+    hours = spark.read.parquet(f"{odd_dir}/bike_hours.parquet")
+    whole = merge_hour_records(spark, hours, table)
+    before = current_buckets(spark, table)
+    # A version without Spark's _SUCCESS marker, as a merge that was stopped leaves it; made up for the test.
+    spark.createDataFrame([(1,)], "x int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/version=000002/bucket=0")
+    one = hours.where(F.col("hr").isNotNull()).limit(1)
+    again = merge_hour_records(spark, one, table)
+    after = current_buckets(spark, table)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
+    assert sum(before[b] != after[b] for b in after) == 1

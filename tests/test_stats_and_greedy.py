@@ -121,3 +121,23 @@ def test_greedy_classifier_counts(spark, scratch_dir):
             if not r["is_leaf"]:
                 assert by_id[2 * r["node_id"]]["n"] + by_id[2 * r["node_id"] + 1]["n"] == r["n"]
         assert by_id[1]["a"] == sum(y for _, y in rows)
+
+
+def test_edges_beside_a_value_that_holds_most_rows(spark):
+    values = [0.0] * 800 + [float(k) for k in range(1, 201)]
+    long = spark.createDataFrame([(0, "f", v) for v in values], "slot int, feature string, value double")
+    edges = {r["k"]: r["edge"] for r in stats.bin_edges(long, 50).collect()}
+    assert edges and min(edges) >= 40
+    for k, edge in edges.items():
+        assert abs(sum(v <= edge for v in values) / len(values) - k / 50) <= 0.01
+
+
+def test_a_fit_does_not_depend_on_the_layout_of_its_rows(spark):
+    from treelab.functions.schemas import HOUR_FEATURES
+    from treelab.plans.demand import fit_demand
+
+    noise = [((F.xxhash64("id", F.lit(c)) % 1000) / 7.0).alias(c) for c in HOUR_FEATURES]
+    rows = spark.range(12_000).select(*noise, (F.col("id") % 97).cast("double").alias("cnt"))
+    trees = [fit_demand(df, None, 4, 100).stages[-1].toDebugString.split("\n", 1)[1]
+             for df in (rows.repartition(3), rows.repartition(7, "cnt").sortWithinPartitions("hr"))]
+    assert trees[0] == trees[1]
