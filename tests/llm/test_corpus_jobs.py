@@ -16,6 +16,7 @@ from treelab.llm import (
     components,
     decontaminate,
     line_chunks,
+    lookups,
     mixing,
     near_duplicates,
     page_text,
@@ -68,6 +69,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert components.components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(20_000).select((F.col("id") * 7 - 5000).alias("k")).union(spark.sql("select cast(null as bigint)"))
+    ids = spark.range(300).select((F.col("id") * 70 - 5000).alias("id"))
+    found = [r.k for r in lookups.likely_in(rows, "k", ids).collect()]
+    assert {k * 70 - 5000 for k in range(300)} <= set(found)
+    assert len(found) < 320
+    assert lookups.likely_in(rows, "k", ids.where("id is null")).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     sets = {}
     for k, text in enumerate(texts):

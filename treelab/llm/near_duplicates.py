@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm.components import components
+from treelab.llm.lookups import likely_in
 from treelab.plans.workspace import run_dir, write_table
 
 SHINGLE_WORDS = 5
@@ -120,11 +121,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of (id, digest, text), of those texts that have the digest."""
     for batch in batches:
-        sets = [shingle_set(value.as_py()) for value in batch.column(1)]
+        sets = [shingle_set(value.as_py()) for value in batch.column(2)]
+        right = [set_digest(x) == digest.as_py() for x, digest in zip(sets, batch.column(1), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(set_digest, sets), pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-            ["id", "digest", "shingles"])
+            [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "shingles"]).filter(pa.array(right, pa.bool_()))
 
 
 def _linked(shared: int, one: int, two: int, threshold: int) -> bool:
@@ -216,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     once = alike.groupBy("hub", "members", "who").agg(F.min_by(F.struct("band", "shingles"), "band").alias("x")).select("x.*")
     members = write_table(shared.join(once, "band").select("band", "hub", "shingles", "id", "digest"), f"{folder}/members")
     wanted = members.select("id", "digest").distinct()
-    sets = (texts.join(wanted, texts["doc_id"] == wanted["id"], "left_semi").select("doc_id", "text")
-            .mapInArrow(_sets, "id bigint, digest binary, shingles binary"))
-    sets = write_table(sets.join(wanted, ["id", "digest"]).dropDuplicates(["id"]).select("id", "shingles"), f"{folder}/sets")
+    sets = (likely_in(texts, "doc_id", wanted).withColumnRenamed("doc_id", "id").join(wanted, "id")
+            .select("id", "digest", "text").mapInArrow(_sets, "id bigint, shingles binary"))
+    sets = write_table(sets.dropDuplicates(["id"]), f"{folder}/sets")
 
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     hubs = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
