@@ -82,3 +82,19 @@ def test_file_readers_round_trip(spark, tmp_path):
     assert as_strings.count() == 2
     typed = read_delimited(spark, str(folder), schema=hour_export_schema())
     assert typed.where(F.col("instant") == 1).first()["cnt"] == 16.0
+
+
+def test_line_numbers_do_not_depend_on_how_files_are_read(spark, tmp_path):
+    texts = {"a b+c%.csv": "one\r\n\ntwo\n" * 40, "deep/er/x.csv": "\n".join(f"line {k}" for k in range(90)), "none.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    want = sorted((name, k, line) for name, text in texts.items()
+                  for k, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("100", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(tuple(r) for r in read_lines(spark, str(tmp_path)).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

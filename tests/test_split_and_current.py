@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from treelab.functions.split import split_side
+from treelab.functions.split import split_rows, split_side
 from treelab.operators.current import current_hour_records, current_pages, merge_hour_records, merge_pages
 
 
@@ -19,6 +19,15 @@ def test_split_is_stable_across_partitionings(spark):
     assert other.exceptAll(a).count() > 0
 
 
+def test_rows_without_a_key_draw_one_by_one(spark):
+    rows = spark.range(25_000).selectExpr("1.5D as x", "cast(null as string) as y").union(spark.sql("select 2.5D, 'b'"))
+    a, b = split_rows(rows, 42), split_rows(rows.repartition(7), 42)
+    assert a.drop("side").exceptAll(rows).count() == 0 and rows.exceptAll(a.drop("side")).count() == 0
+    assert a.exceptAll(b).count() == 0 and a.exceptAll(split_rows(rows, 7)).count() > 0
+    assert abs(a.where("side = 'test'").count() / 25_001 - 0.3) < 0.02
+    assert split_rows(rows.limit(0), 42).count() == 0
+
+
 def _brute_current(rows):
     best = {}
     for r in rows:

@@ -76,3 +76,12 @@ def test_save_and_score_reloads_same_predictions(spark, small_dir, scratch_dir):
     assert bad == 0
     demand_scored = jobs.demand_model_save_and_score(spark, small_dir)
     assert demand_scored.count() == demand_scored.select("station_id", "dteday", "hr").distinct().count()
+
+
+def test_missing_measures_are_refused_dropped_or_zero(spark, small_dir, scratch_dir):
+    site = spark.read.parquet(f"{small_dir}/site_pages.parquet")
+    rows = {r["policy"]: r for r in pages.missing_values_compare(spark, site, f"{scratch_dir}/compare").collect()}
+    assert all(r["n_train"] + r["n_test"] == r["n_pages"] for r in rows.values())
+    assert rows["zero"]["n_pages"] - rows["drop"]["n_pages"] == rows["error"]["n_missing"] > 0
+    assert rows["error"]["n_pages"] == 0 and rows["error"]["auc"] is None
+    assert abs(rows["zero"]["auc"] - pages.gini_header_read(spark, site, f"{scratch_dir}/tree").metrics.first()["auc"]) < 1e-9

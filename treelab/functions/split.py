@@ -31,6 +31,27 @@ def split_side(seed: int, keys: Sequence[str | Column], weights: Sequence[float]
     return F.when(split_bucket(seed, keys) < cut, F.lit("train")).otherwise(F.lit("test"))
 
 
+COPIES_AT_ONCE = 10_000
+
+
+def split_rows(rows: DataFrame, seed: int, weights: Sequence[float] = (7, 3)) -> DataFrame:
+    """rows with side, train or test, for tables without a key.
+
+    Equal rows are counted and numbered, and each draws its side from its values, its number and the
+    seed. So the result doesn't depend on order, files or partitions. A row with very many copies is
+    dealt out in blocks of copies. rows has no columns named _copies, _block, _copy or side.
+    """
+    cut = int(round(BUCKETS * weights[0] / float(sum(weights))))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    last_block = F.floor((F.col("_copies") - 1) / COPIES_AT_ONCE)
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)))
+    blocks = blocks.repartition(*rows.columns, "_block")
+    begin = F.col("_block") * COPIES_AT_ONCE
+    copies = blocks.withColumn("_copy", F.explode(F.sequence(begin, F.least(begin + COPIES_AT_ONCE, "_copies") - 1)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "_copy"), F.lit(BUCKETS))
+    return copies.select(*rows.columns, F.when(draw < cut, "train").otherwise("test").alias("side"))
+
+
 # The keyed split of distinct instants in SQL, seed 42, weights 7 and 3.
 HOUR_KEYED_SPLIT_SQL = """
 SELECT instant,

@@ -17,13 +17,14 @@ from treelab.functions.schemas import (
     PAGE_NUMERIC,
     PAGE_RECORD_COLUMNS,
 )
-from treelab.functions.split import split_side
+from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
 from treelab.operators import greedy, ranking, stats, validate
 from treelab.plans import demand, pages
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
+from treelab.sources.files import read_lines
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,6 +124,10 @@ def page_tree_param_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return pages.param_sweep(spark, _pages(spark, folder), run_dir(spark, "page_tree_param_sweep"))
 
 
+def page_tree_missing_values_compare(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.missing_values_compare(spark, _pages(spark, folder), run_dir(spark, "page_tree_missing_values_compare"))
+
+
 def page_auc_by_score_kind(spark: SparkSession, folder: str) -> DataFrame:
     run = pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_auc_by_score_kind"))
     return pages.auc_by_score_kind(spark, run)
@@ -157,24 +162,28 @@ def page_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 # Ingest, merge and checks
 
 
-def ingest_hour_lines(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "ingest_hour_lines")
-    classified = write_table(hour_lines.classify_lines(_hour_lines(spark, folder)), f"{out}/classified")
-    write_table(classified.where(F.col("kind") == "bad").select("file", "line_no", "line", "reason"),
-                f"{out}/quarantine")
+def _ingest(classified: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """Write the good lines' typed columns, the bad lines and the counts per file; return the first."""
+    classified = write_table(classified, f"{out}/classified")
+    write_table(classified.where(F.col("kind") == "bad").select("file", "line_no", "line", "reason"), f"{out}/quarantine")
     write_table(hour_lines.line_counts(classified), f"{out}/counts")
-    return write_table(classified.where(F.col("kind") == "good")
-                       .select("file", "line_no", *hour_lines.HOUR_EXPORT_COLUMNS), f"{out}/typed")
+    return write_table(classified.where(F.col("kind") == "good").select("file", "line_no", *columns), f"{out}/typed")
+
+
+def ingest_hour_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(hour_lines.classify_lines(_hour_lines(spark, folder)), hour_lines.HOUR_EXPORT_COLUMNS,
+                   run_dir(spark, "ingest_hour_lines"))
+
+
+def ingest_hour_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records of the hourly export files at any depth under the folder path."""
+    return _ingest(hour_lines.classify_lines(read_lines(spark, path)), hour_lines.HOUR_EXPORT_COLUMNS,
+                   run_dir(spark, "ingest_hour_files"))
 
 
 def ingest_page_lines(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_dir(spark, "ingest_page_lines")
-    classified = write_table(page_lines.classify_lines(_page_lines(spark, folder)), f"{out}/classified")
-    write_table(classified.where(F.col("kind") == "bad").select("file", "line_no", "line", "reason"),
-                f"{out}/quarantine")
-    write_table(hour_lines.line_counts(classified), f"{out}/counts")
-    return write_table(classified.where(F.col("kind") == "good")
-                       .select("file", "line_no", *page_lines.PAGE_LINE_COLUMNS), f"{out}/typed")
+    return _ingest(page_lines.classify_lines(_page_lines(spark, folder)), page_lines.PAGE_LINE_COLUMNS,
+                   run_dir(spark, "ingest_page_lines"))
 
 
 def hour_lines_drop_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +245,16 @@ def hour_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(feat.hour_feature_table(cur.current_hour_records(_hours(spark, folder))), f"{out}/features")
 
 
+def demand_daily_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals, weather and hours covered per station and day."""
+    return write_table(demand.daily_demand(cur.current_hour_records(_hours(spark, folder))), f"{run_dir(spark, 'demand_daily_table')}/days")
+
+
+def hour_rows_seeded_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row, repeats included, with the side it draws."""
+    return split_rows(_hours(spark, folder).select(*HOUR_RECORD_COLUMNS), 42)
+
+
 def hour_keyed_split(spark: SparkSession, folder: str) -> DataFrame:
     ids = _hours(spark, folder).select("instant").distinct()
     return ids.select("instant", split_side(42, ["instant"]).alias("side"))

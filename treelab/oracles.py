@@ -11,7 +11,7 @@ from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, CURRENT_PAGES_SQ
 from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_RATES_SQL, FREQUENCY_INDEX_SQL
 from treelab.operators.ranking import FEATURE_AUC_SQL, ROC_CURVE_SQL
 from treelab.operators.validate import HOUR_VIOLATIONS_SQL, PAGE_VIOLATIONS_SQL
-from treelab.plans.demand import CATEGORY_MAPS_SQL, LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
+from treelab.plans.demand import CATEGORY_MAPS_SQL, DAILY_DEMAND_SQL, LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
 from treelab.sources.hour_lines import DROP_HEADER_LINES_SQL, HOUR_LINES_FILE_SUMMARY_SQL, INGEST_HOUR_LINES_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -24,6 +24,7 @@ ORACLE_SQL: dict[str, str] = {
     "page_category_label_rates": CATEGORY_LABEL_RATES_SQL,
     "hour_lines_drop_headers": DROP_HEADER_LINES_SQL,
     "demand_profile_baseline_rmse": PROFILE_BASELINE_SQL,
+    "demand_daily_table": DAILY_DEMAND_SQL,
     "hour_slot_label_means": LABEL_MEANS_SQL,
     "page_feature_auc": FEATURE_AUC_SQL,
     "page_score_roc_curve": ROC_CURVE_SQL,

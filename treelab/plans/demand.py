@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL
 from treelab.functions.split import split_side
-from treelab.operators.current import current_hour_records
+from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, current_hour_records
 from treelab.operators.features import zero_filled
 from treelab.operators.trees import demand_pipeline, fit_order, heap_numbered, leaf_count, rmse, saved_nodes, tree_stage
 from treelab.plans.workspace import write_split_table, write_table
@@ -240,8 +240,16 @@ def profile_baseline(current: DataFrame) -> DataFrame:
         F.stddev_pop(HOUR_LABEL).alias("rmse"))
 
 
+def daily_demand(current: DataFrame) -> DataFrame:
+    """Per station and day of current records: hours covered, rentals, mean weather and the worst
+    weather situation. Nulls are left out of each; a column without any value that day is null."""
+    return current.groupBy("station_id", "dteday").agg(
+        F.count("*").alias("n_hours"), F.count("cnt").alias("n_known"),
+        *[F.sum(c).alias(c) for c in ("casual", "registered", "cnt")],
+        *[F.avg(c).alias(c) for c in ("temp", "atemp", "hum", "windspeed")], F.max("weathersit").alias("weathersit"))
+
+
 def _current_known_sql() -> str:
-    from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL
     return f"known AS (SELECT * FROM ({CURRENT_HOUR_RECORDS_SQL}) WHERE cnt IS NOT NULL)"
 
 
@@ -252,6 +260,14 @@ SELECT workingday, hr, count(*) AS n, avg(cnt) AS mean_cnt, stddev_pop(cnt) AS r
 FROM known GROUP BY workingday, hr
 """
 
+# Daily demand per station in SQL.
+DAILY_DEMAND_SQL = f"""
+SELECT station_id, dteday, count(*) AS n_hours, count(cnt) AS n_known, sum(casual) AS casual,
+       sum(registered) AS registered, sum(cnt) AS cnt, avg(temp) AS temp, avg(atemp) AS atemp, avg(hum) AS hum,
+       avg(windspeed) AS windspeed, max(weathersit) AS weathersit
+FROM ({CURRENT_HOUR_RECORDS_SQL}) GROUP BY station_id, dteday
+"""
+
 _FEATURE_ROWS = " UNION ALL ".join(
     f"SELECT '{c}' AS feature, COALESCE({c}, 0.0) AS value, cnt FROM known" for c in HOUR_FEATURES)
 

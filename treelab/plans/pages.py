@@ -71,6 +71,27 @@ def gini_header_read(spark: SparkSession, site_pages: DataFrame, out_dir: str) -
     return run_page_tree(spark, rows, out_dir, ["urlid"], ["urlid", "url"])
 
 
+def missing_values_compare(spark: SparkSession, site_pages: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
+    """Holdout AUC of the gini tree when pages with a missing measure are refused, dropped, or read as 0.0.
+
+    To refuse means to fit nothing if any page misses a measure. Without pages of both kinds in train there
+    is no tree either, and auc is null.
+    """
+    judged = judged_pages(current_pages(site_pages, PAGE_MODEL_COLUMNS))
+    missing = F.exists(F.array(*PAGE_NUMERIC), lambda x: x.isNull())
+    rows = write_table(judged.select("urlid", "alchemy_category", *zero_filled(PAGE_NUMERIC), "label", missing.alias("missing"),
+                                     split_side(seed, ["urlid"]).alias("side")), f"{out_dir}/rows")
+    n_missing = rows.where("missing").count()
+    found = []
+    for policy, used in (("error", rows if not n_missing else rows.limit(0)), ("drop", rows.where("not missing")), ("zero", rows)):
+        train, test = used.where("side = 'train'"), used.where("side = 'test'")
+        n_train, n_test, kinds = train.count(), test.count(), train.select("label").distinct().count()
+        auc = auc_small(score_pages(fit_pages(train, seed=seed), test), "score").first()["auc"] if kinds == 2 else None
+        found.append((policy, n_missing, n_train + n_test, n_train, n_test, auc))
+    schema = "policy string, n_missing bigint, n_pages bigint, n_train bigint, n_test bigint, auc double"
+    return write_table(spark.createDataFrame(found, schema), f"{out_dir}/compare")
+
+
 def gini_declared_schema(spark: SparkSession, page_lines_df: DataFrame, out_dir: str) -> PageRun:
     """Crawl lines under the declared schema, keyed on (file, line_no)."""
     rows = page_model_rows(page_lines.read_declared(page_lines_df), ["file", "line_no", "url"])

@@ -46,6 +46,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The full path of a folder without scheme and host."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)

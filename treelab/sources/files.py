@@ -1,22 +1,40 @@
 """Readers for delivery files on disk: text lines and delimited files with a header.
 
 These are the file-side counterparts of the line tables the jobs take: `read_lines` gives
-one row per text line with its file path, and `read_delimited` reads comma- or
+one row per text line with its file and line number, and `read_delimited` reads comma- or
 tab-separated files with a header, either all as strings or under a declared schema whose
 names replace the header's. Types are never inferred.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from treelab.plans.workspace import absolute_path, run_dir, write_table
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line): one row per text line of the files under path."""
-    df = spark.read.text(path)
-    return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    """(file, line_no, line): one row per text line of the files at any depth under the folder path.
+
+    file is relative to path. Lines end at a newline only, so a carriage return before it stays in the
+    line. Large files are read in blocks: lines are counted per block, and a line's number is its place
+    in its block after the lines of the file's earlier blocks. Files whose names start with `_` or `.`
+    are skipped.
+    """
+    root = f"{absolute_path(spark, path)}/"
+    full = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
+                                         r"\+", "%2B"))
+    raw = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+           .select(F.substring(full, len(root) + 1, 1 << 30).alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    # Places hold for one reading only, so the lines are written before they are counted.
+    raw = write_table(raw, f"{run_dir(spark, 'read_lines')}/lines")
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (raw.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("file", "block", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return raw.join(blocks, ["file", "block"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
