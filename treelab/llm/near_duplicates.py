@@ -7,7 +7,7 @@ that share a band are candidates.
 
 Copies (documents with one set of shingles) are folded into one representative before any
 comparison. In each band bucket all members are first compared with its smallest one. In
-groups of copies that settles nearly everything. Buckets whose members are still in different
+groups of copies that settles nearly everything. Buckets whose other members are still in different
 components are then compared exhaustively, block against block, so no link is lost and no
 list of all pairs is ever written. Every link is confirmed on the full sets.
 """
@@ -223,24 +223,24 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     sets = write_table(sets.dropDuplicates(["id"]), f"{folder}/sets")
 
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    hubs = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
+    hubs = likely_in(sets, "id", pairs.select("a")).select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
     stars = write_table(pairs.join(hubs, "a").join(others, "b").select("a", "b", "one", "two")
                         .mapInArrow(_confirm(threshold), "a bigint, b bigint"), f"{folder}/stars")
 
-    # What the stars left apart: members of one bucket in different components.
+    # What the stars left apart: members of one bucket in different components. Hubs are done.
     found = write_table(components(stars), f"{folder}/star_components")
-    placed = members.join(found, members["id"] == found["node"], "left").select(
+    placed = members.where("id <> hub").join(found, members["id"] == found["node"], "left").select(
         "band", "shingles", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     blocks = F.ceil(F.col("shingles") / F.lit(BLOCK_SHINGLES)).cast("int")
-    rest = (placed.join(apart.select("band"), "band")
-            .withColumn("blocks", blocks)
-            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("band", "id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                    F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side")))
-    links = (rest.join(sets, "id").groupBy("band", "x", "y")
+    rest = write_table(placed.join(apart.select("band"), "band"), f"{folder}/rest")
+    parts = (rest.withColumn("blocks", blocks)
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", "id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                     F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side")))
+    links = (parts.join(likely_in(sets, "id", rest.select("id")), "id").groupBy("band", "x", "y")
              .applyInPandas(_compare_blocks(threshold), "a bigint, b bigint"))
     links = write_table(stars.unionByName(links), f"{folder}/links")
 
