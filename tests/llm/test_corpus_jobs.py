@@ -90,7 +90,8 @@ def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
     clashing = docs.withColumns({"digest": F.lit(1), "component_id": F.lit("x"), "bands": F.lit(2)})
-    for table in (docs, clashing.union(clashing)):
+    wider = docs.withColumn("text", F.replace("text", F.lit(" "), F.lit("  ")))
+    for table in (docs, clashing.union(clashing), docs.union(wider)):
         found = near_duplicates.near_duplicate_groups(table).collect()
         assert sorted(map(tuple, found)) == [(k, len(sets[k]), root[k], root[k] == k) for k in sets]
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns

@@ -212,15 +212,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     # Buckets with two members or more; those with the same members are one.
     bands = copies.select("id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").drop("last")
-    shared = write_table(bands.join(buckets, "band").join(copies.select("id", "digest", "size"), "id"), f"{folder}/shared")
+    buckets = write_table(buckets, f"{folder}/buckets")
+    shared = write_table(likely_in(bands, "band", buckets).join(buckets, "band").join(copies.select("id", "digest", "size"), "id"), f"{folder}/shared")
     alike = shared.groupBy("band", "hub").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"),
                                               F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
     once = alike.groupBy("hub", "members", "who").agg(F.min_by(F.struct("band", "shingles"), "band").alias("x")).select("x.*")
     members = write_table(shared.join(once, "band").select("band", "hub", "shingles", "id", "digest"), f"{folder}/members")
+    # Texts of one doc_id that differ in white space only give equal sets here, which adds no link.
     wanted = members.select("id", "digest").distinct()
     sets = (likely_in(texts, "doc_id", wanted).withColumnRenamed("doc_id", "id").join(wanted, "id")
-            .select("id", "digest", "text").mapInArrow(_sets, "id bigint, shingles binary"))
-    sets = write_table(sets.dropDuplicates(["id"]), f"{folder}/sets")
+            .select("id", "digest", "text").distinct().mapInArrow(_sets, "id bigint, shingles binary"))
+    sets = write_table(sets, f"{folder}/sets")
 
     pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     hubs = likely_in(sets, "id", pairs.select("a")).select(F.col("id").alias("a"), F.col("shingles").alias("one"))
