@@ -342,6 +342,26 @@ def test_page_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def _paragraphs(name, count, words=60):
+    return [f"{name}{k} " + "text " * words + "end." for k in range(count)]
+
+
+def _page(content, link='<a href="/more">More</a>'):
+    return f'<body><nav><a href="/">Home</a></nav><div class="xq">We value you.</div><div><{content}</div><p>All rights reserved. {link}</p></body>'
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_page_text_keeps_every_part_of_an_article(container):
+    tagged = lambda tag, texts: "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+    one, two, items = _paragraphs("one", 6), _paragraphs("two", 4), _paragraphs("item", 12, 12)
+    linked = 'See <a href="/y">this page</a> too.'
+    sections = (f"{container}><h1>Title</h1><section><h2>First</h2>{tagged('p', one)}</section><section><h2>Second</h2>{tagged('p', [*two, linked])}"
+                f"</section><table><tr><td>a<td>b<tr><td>c<td>d</table><section><h2>End</h2><p>Short.</p></section></{container}>")
+    assert page_text.main_text(_page(sections)) == " ".join(["Title First", *one, "Second", *two, "See this page too. a b c d End Short."])
+    listed = f"{container}><h1>Title</h1>{tagged('p', [*two, linked])}<ul>{tagged('li', items)}</ul></{container}>"
+    assert page_text.main_text(_page(listed)) == " ".join(["Title", *two, "See this page too.", *items])
+
+
 def test_stages_keep_the_columns(spark, docs, tmp_path):
     import corpus_pipeline
 

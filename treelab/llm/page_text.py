@@ -4,8 +4,11 @@ Each element of a page gets a density: its characters per tag, raised by little
 lowered where most characters or tags belong to links. An element's score is the sum of its
 children's densities, so a container of many text blocks beats any single block in it. From the
 element with the highest score, the path up to the body gives the threshold: the lowest density
-on that path. The page's text is what lies in elements that reach the threshold, under the
-element with the highest score.
+on that path. Every element that reaches the threshold gives the part of it with the highest score.
+
+Headings, closing words and small tables are too short to reach it by themselves. They are kept with the
+text they belong to: in an article that holds kept text, in an element most of whose parts are
+kept, and as headings right before kept text.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ NEUTRAL_WORDS = frozenset("""area bar block bottom box container content count f
 #: Elements that do not end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
  span strike strong sub sup time tt u var wbr img""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: An opening tag of these ends an open paragraph.
 BLOCKS = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure
  footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul""".split())
@@ -55,13 +59,17 @@ SPACE = re.compile(r"\s+")
 class Element:
     """One element with its own text and what lies below it."""
 
-    __slots__ = ("name", "parent", "parts", "silent", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("name", "parent", "parts", "silent", "linked", "block", "chars", "tags", "link_chars", "link_tags",
+                 "density", "loose", "score", "best", "kept", "shown", "taken")
 
     def __init__(self, name: str, parent: Element | None, silent: bool):
         self.name, self.parent, self.silent = name, parent, silent
+        self.linked = name == "a" or parent is not None and parent.linked
+        self.block = name not in INLINE and name != "br"
         self.parts: list[Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = self.score = 0.0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.taken = 0
+        self.density = self.loose = self.score = 0.0
+        self.best, self.kept, self.shown = self, False, False
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
@@ -138,47 +146,89 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, link_share: float) -> float:
+    """Composite text density."""
+    if chars <= 0:
+        return 0.0
+    tags, links, link_tags, other = max(tags, 1), max(link_chars, 1), max(link_tags, 1), max(chars - link_chars, 1)
+    base = math.log(chars * link_chars / other + link_share * chars + math.e)
+    return chars / tags * max(math.log(chars / links * tags / link_tags) / math.log(base), 0.0) if base > 1 else 0.0
+
+
 def measure(root: Element) -> list[Element]:
     """Fill in counts, densities and scores; returns the elements, parents first."""
     nodes = _in_order(root)
     for node in reversed(nodes):
         for part in node.parts:
             if isinstance(part, str):
-                node.chars += 0 if node.silent else len(SPACE.sub("", part))
+                own = 0 if node.silent else len(SPACE.sub("", part))
+                node.chars += own
+                node.link_chars += own if node.linked else 0
             else:
                 node.chars += part.chars
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags + (part.name == "a")
-        if node.name == "a":
-            node.link_chars = node.chars
-    whole = max(root.chars, 1)
+                node.block = node.block or part.block
+    link_share = root.link_chars / max(root.chars, 1)
+    for node in reversed(nodes):
+        if node.silent or not node.chars:
+            continue
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, link_share)
+        chars, tags, link_chars, link_tags = node.chars, node.tags, node.link_chars, node.link_tags
+        inner = [part for part in node.parts if isinstance(part, Element) and part.block]
+        for part in inner:
+            chars, tags = chars - part.chars, tags - part.tags - 1
+            link_chars, link_tags = link_chars - part.link_chars, link_tags - part.link_tags - (part.name == "a")
+        node.loose = _density(chars, tags, link_chars, link_tags, link_share)  # text outside inner blocks
+        node.score = node.loose + sum(part.density for part in inner)
+        for part in inner:
+            if part.best.score > node.best.score:
+                node.best = part.best
+    return nodes
+
+
+def _keep_what_belongs(node: Element, threshold: float) -> None:
+    """Count the kept characters of an element whose parts are done, and keep short parts with them."""
+    inner = [part for part in node.parts if isinstance(part, Element) and part.block and not part.silent and part.chars]
+    for part, following in zip(reversed(inner[:-1]), reversed(inner[1:]), strict=True):
+        if part.name in HEADINGS and following.taken:
+            part.kept, part.taken = True, part.chars
+    loose = node.chars - sum(part.chars for part in inner)
+    node.taken = sum(part.taken for part in inner) + (loose if node.loose >= threshold else 0)
+    if node.taken and not node.kept and node.parent is not None:
+        largest = max(inner, key=lambda part: part.taken, default=node)
+        more = node.taken - largest.taken
+        node.kept = node.name == "article" or more > 0 and 2 * more >= node.chars - largest.chars
+    if node.kept:
+        node.taken = node.chars
+
+
+def select(root: Element) -> None:
+    """Mark the elements whose own text, outside inner blocks, is shown."""
+    nodes = measure(root)
+    root.kept = root.best.score <= 0
+    node, threshold = root.best, root.best.density
+    while node is not None:
+        threshold, node = min(threshold, node.density), node.parent
     for node in nodes:
-        if node.chars and not node.silent:
-            tags, links, link_tags = max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-            other = max(node.chars - node.link_chars, 1)
-            base = math.log(node.chars * node.link_chars / other + root.link_chars * node.chars / whole + math.e)
-            ratio = (node.chars / links) * (tags / link_tags)
-            node.density = node.chars / tags * max(math.log(ratio) / math.log(base) if base > 1 else 0.0, 0.0)
+        if node.block and not node.silent and node.density >= threshold:
+            node.best.kept = True
+    for node in reversed(nodes):
+        if node.block and not node.silent:
+            _keep_what_belongs(node, threshold)
     for node in nodes:
-        node.score = sum(part.density for part in node.parts if isinstance(part, Element))
-    return nodes
+        above = node.parent
+        node.kept = node.kept or above is not None and above.kept
+        node.shown = node.kept or (node.loose >= threshold if node.block or above is None else above.shown)
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page; empty for null, for no text, and where all text is furniture."""
     root = parse(page or "")
-    nodes = measure(root)
-    best = max(nodes, key=lambda node: node.score)
-    if best.score <= 0:
-        best = root
-    threshold, node = best.density, best
-    while node is not None:
-        threshold, node = min(threshold, node.density), node.parent
-    while best.parent is not None and best.parent.density >= threshold and best.parent.chars == best.chars:
-        best = best.parent
+    select(root)
     blocks: list[list[str]] = [[]]
-    waiting: list[Element | str | None] = [best]
+    waiting: list[Element | str | None] = [root]
     while waiting:
         part = waiting.pop()
         if part is None:
@@ -186,7 +236,7 @@ def main_text(page: str | None) -> str:
         elif isinstance(part, str):
             blocks[-1].append(part)
         elif not part.silent:
-            own = list(reversed(part.parts))
+            own = [x for x in reversed(part.parts) if part.shown or isinstance(x, Element)]
             waiting += own if part.name in INLINE else [None, *own, None]
     texts = (SPACE.sub(" ", html.unescape("".join(block))).strip() for block in blocks)
     return " ".join(text for text in texts if text)
