@@ -362,6 +362,12 @@ def test_page_text_keeps_every_part_of_an_article(container):
     assert page_text.main_text(_page(listed)) == " ".join(["Title", *two, "See this page too.", *items])
 
 
+def test_page_text_leaves_notices_out_of_pages_without_links():
+    texts = _paragraphs("one", 5)
+    content = "article><h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in texts) + "</article>"
+    assert page_text.main_text(_page(content, link="")) == " ".join(["Title", *texts])
+
+
 def test_stages_keep_the_columns(spark, docs, tmp_path):
     import corpus_pipeline
 

@@ -147,12 +147,12 @@ def _in_order(root: Element) -> list[Element]:
 
 
 def _density(chars: int, tags: int, link_chars: int, link_tags: int, link_share: float) -> float:
-    """Composite text density."""
+    """Composite text density. Counts of zero are read as one, so text without links has one too."""
     if chars <= 0:
         return 0.0
     tags, links, link_tags, other = max(tags, 1), max(link_chars, 1), max(link_tags, 1), max(chars - link_chars, 1)
-    base = math.log(chars * link_chars / other + link_share * chars + math.e)
-    return chars / tags * max(math.log(chars / links * tags / link_tags) / math.log(base), 0.0) if base > 1 else 0.0
+    base = math.log(chars * links / other + link_share * chars + math.e)
+    return chars / tags * max(math.log(chars / links * tags / link_tags) / math.log(base), 0.0)
 
 
 def measure(root: Element) -> list[Element]:
