@@ -195,6 +195,21 @@ def test_repeated_line_blocks(spark, no_docs):
     assert line_chunks.remove_repeated_blocks(no_docs).count() == 0
 
 
+def test_short_passages_of_lines_are_removed(spark):
+    rng = random.Random(8)
+    own = lambda n: [_sentence(rng, 8, 5000) for _ in range(n)]
+    passages = {n: own(n) for n in range(1, 9)}
+    passages[5][2] = ""  # between paragraphs
+    rows, expected = [], {}
+    for n, passage in passages.items():
+        before, after = own(n % 4), own(5)
+        rows += [(n, "\n".join([*own(3), *passage, *own(2)])), (100 + n, "\n".join([*before, *passage, *after]))]
+        expected[n] = (rows[-2][1], [])
+        expected[100 + n] = ("\n".join(before + after), [(n % 4, n % 4 + n - 1)]) if n > 1 else (rows[-1][1], [])
+    found = line_chunks.remove_repeated_blocks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["text"], [tuple(x) for x in r["removed"]]) for r in found} == expected
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, texts, no_docs):
     rng = random.Random(5)
     pairs = [(k, f"text {k // 2}" if k < 300 else f"single {k}", "en", "s", 0) for k in range(603)] + [(900 + k, "hot", "en", "s", 0) for k in range(300)]
