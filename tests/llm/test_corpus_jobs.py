@@ -340,6 +340,17 @@ def test_personal_data(spark, docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_labels_are_learned_from_spaced_numbers(spark):
+    # Numbers made up for the test.
+    texts = [f"Phone: +1 (521) 555-62{k} now" for k in range(10, 16)] + ["Phone: 555-6210", "Phone: 030 1234567 or so", "Phone: DE89 3704 0044 0532 0130 00 it is",
+             "Phone: GB29 NWBK 6016 1331 9268 19", "Room: 555-6210", "Phone: 1 2"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "id"]
+             for r in personal_data.find_personal_data(rows).collect()}
+    assert {k: v for k, v in found.items() if v} == {6: ["555-6210"], 7: ["030 1234567"], 8: ["DE89 3704 0044 0532 0130 00"],
+                                                     9: ["GB29 NWBK 6016 1331 9268 19"]}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="has-sidebar">
 <nav><ul><li><a href="/">Home</a><li><a href="/x">More links</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <div id="content"><article><h1>A&amp;B</h1><p><b>First  words</b> here<br><p>Second &lt;block&gt; with <a href="/y">a link</a>.</p>%s

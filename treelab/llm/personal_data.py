@@ -29,10 +29,12 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "id"]
-#: A label, its sign, and the value up to the next blank, quote or separator.
-LABEL = r"(?<![\p{L}_-])[\p{L}_-]{2,30}+ ?[:=#] ?[\"']?[^\s\"',;<>|]++"
+#: A label, its sign, and the value up to the next blank, quote or separator. A blank between groups of
+#: digits, or around a group of four capitals as in account numbers, doesn't end the value.
+LABEL = (r"(?<![\p{L}_-])[\p{L}_-]{2,30}+ ?[:=#] ?[\"']?[^\s\"',;<>|]++"
+         r"(?:(?<=[0-9)]) (?:[A-Z]{4} (?=[0-9]))?\(?[0-9][^\s\"',;<>|]*+)*+")
 LABEL_PART = r"^[\p{L}_-]+ ?[:=#] ?[\"']?"
-IDENTIFIER = r"^(?=.*[0-9@])[^\s]{5,}$"
+IDENTIFIER = r"^(?=.*[0-9@])(?:[^\s] ?){5,}+$"
 
 LEAST_SEEDS = 3
 TRUST = 0.7
@@ -103,8 +105,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     named = found.where("kind = 'label'").select(
         "row_id", F.lower(F.regexp_extract("match", r"^[\p{L}_-]+", 0)).alias("label"),
         (F.col("start") + F.length(head)).alias("start"), "end", F.regexp_replace("match", LABEL_PART, "").alias("value"))
-    seeds = base.select("row_id", "start").distinct().withColumn("seed", F.lit(True))
-    values = write_table(named.join(seeds, ["row_id", "start"], "left").withColumn("seed", F.coalesce("seed", F.lit(False))), f"{folder}/values")
+    seeds = base.groupBy("row_id", "start").agg(F.max_by("match", "end").alias("seed"))
+    values = write_table(named.join(seeds, ["row_id", "start"], "left").withColumns(
+        {"value": F.coalesce("seed", "value"), "seed": F.col("seed").isNotNull()}), f"{folder}/values")
     new = (values.where(~F.col("seed") & F.col("value").rlike(IDENTIFIER)).join(learn_labels(values, folder), "label", "left_semi")
            .select("row_id", F.lit("id").alias("kind"), "start", "end"))
 
