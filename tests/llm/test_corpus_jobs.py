@@ -138,6 +138,13 @@ def test_benchmark_passages_match_every_window(spark, docs, texts, no_docs):
     assert decontaminate.find_passages(no_docs, benchmark).count() == 0
 
 
+def test_passages_of_items_without_an_id_are_found(spark, docs, texts):
+    benchmark = spark.createDataFrame([(None, " ".join(texts[3].split()[:12])), (7, texts[4])], "item_id int, text string")
+    found = {r["doc_id"]: r for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert [tuple(s) for s in found[3]["hits"]] == [(0, 12)] and found[3]["items"] == [] and found[4]["items"] == ["7"]
+    assert {3, 4}.isdisjoint(r["doc_id"] for r in decontaminate.decontaminate(docs, benchmark).collect())
+
+
 def _removed_bytes(texts, length):
     seen, kept = set(), {}
     for k, text in enumerate(texts):

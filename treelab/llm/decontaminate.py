@@ -119,7 +119,7 @@ def _search_part(docs: DataFrame, text: str, part, window: int) -> DataFrame:
                 if found:
                     spans += [(s["start"], s["end"]) for s in before_hits[row].as_py()]
                     hits.append([{"start": s, "end": e} for s, e in merge_spans(spans)])
-                    items.append(sorted({*before_items[row].as_py(), *(ids[k] for k in found)}))
+                    items.append(sorted({*before_items[row].as_py(), *(ids[k] for k in found if ids[k] is not None)}))
                 else:
                     hits.append(before_hits[row].as_py())
                     items.append(before_items[row].as_py())
@@ -131,10 +131,10 @@ def _search_part(docs: DataFrame, text: str, part, window: int) -> DataFrame:
     return docs.mapInArrow(search, f"{fields}, {FOUND}")
 
 
-def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Iterator[tuple[list[str], list[str]]]:
-    """Item ids (as strings) and texts in parts of about part_bytes, one part at a time."""
+def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Iterator[tuple[list[str | None], list[str]]]:
+    """Item ids (as strings, or None) and texts in parts of about part_bytes, one part at a time."""
     spark = benchmark.sparkSession
-    items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+    items = (benchmark.where("text is not null")
              .select(F.col("item_id").cast("string").alias("id"), "text").distinct())
     total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0]
     if not total:
@@ -154,8 +154,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
 
     docs: any columns; one output row per input row, in any number of copies. Columns of docs
     named n_words, hits or items are replaced. benchmark: item_id, text; other columns are
-    ignored, rows without an id or text have no passages, and rows that share an id count as
-    one item. An item with fewer than `window` words is one pattern. Documents without text
+    ignored, rows without a text have no passages, those without an id have hits but aren't listed
+    in items, and rows that share an id count as one item. An item with fewer than `window` words is one pattern. Documents without text
     or words have no hits; an empty benchmark hits nothing.
     """
     spark = docs.sparkSession
@@ -174,4 +174,4 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     """The documents in which no benchmark passage occurs, with their own columns."""
     rest = [c for c in docs.columns if c != "text"]
     found = find_passages(docs.select(F.struct(*rest).alias("doc"), "text"), benchmark, **options)
-    return found.where(F.size("items") == 0).select(*["text" if c == "text" else f"doc.{c}" for c in docs.columns])
+    return found.where(F.size("hits") == 0).select(*["text" if c == "text" else f"doc.{c}" for c in docs.columns])
