@@ -1,12 +1,13 @@
 """Corpus jobs over a folder of tables, one function per result: (spark, folder) -> DataFrame.
 
 Each reads <folder>/documents.parquet (doc_id, text, lang, source, n_chars), and where it needs
-them benchmark.parquet (item_id, text) or pages.parquet (page_id, url, html).
+them benchmark.parquet (item_id, text), pages.parquet (page_id, url, html) or embeddings.parquet
+(vec_id, embedding).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelab.llm import (
@@ -15,10 +16,13 @@ from treelab.llm import (
     line_chunks,
     mixing,
     near_duplicates,
+    nearest_vectors,
     page_text,
+    phrases,
     quality,
     repeats,
     sharding,
+    whitening,
 )
 from treelab.llm.personal_data import PATTERNS, find_personal_data
 
@@ -98,3 +102,32 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
                         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def _whole_steps(vector: str, steps: int, offset: int = 0) -> Column:
+    """Every component as its number of whole steps of 1/steps, counted from -offset. A vector that holds a
+    null or a number that is not finite becomes null."""
+    return F.when(nearest_vectors.finite_vector(F.col(vector)),
+                  F.transform(vector, lambda x: F.floor(x.cast("double") * steps) + offset))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one, by inner product in steps of 1/256."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", _whole_steps("embedding", 256).alias("x"))
+    found = nearest_vectors.nearest_vectors(rows, rows.where(F.col("vec_id") % 50 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen uncorrelated components of every embedding, with their share of the variance."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", _whole_steps("embedding", 64, 1_000_000).alias("x"))
+    white, fitted = whitening.whiten(rows)
+    explained = F.array(*[F.lit(float(x)) for x in fitted.explained]) if fitted else F.array().cast("array<double>")
+    return white.select(F.col("id").alias("vec_id"), "component", F.lit(fitted.n if fitted else 0).cast("bigint").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("component") - 1).alias("explained"),
+                        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words occur together most."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
