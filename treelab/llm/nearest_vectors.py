@@ -53,15 +53,16 @@ def exact_products(one: np.ndarray, two: np.ndarray, paired: bool) -> np.ndarray
 def survivors(queries: np.ndarray, query_stats: list[np.ndarray], least: np.ndarray, vectors: np.ndarray,
               widths: tuple[int, ...] = WIDTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query numbers, vector numbers and exact products of all pairs that reach their query's least."""
-    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(vectors, axis=1))
+    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0))
+    limit = least - slack
     alive = np.ones((len(queries), len(vectors)), bool)
     for width, stats in zip(widths, query_stats, strict=True):
         mine = segment_statistics(vectors, width)
         if alive.mean() > 1 / 16:
-            alive &= stats @ mine.T + slack >= least[:, None]
+            alive &= stats @ mine.T >= limit[:, None]
         else:
             q, v = np.nonzero(alive)
-            alive[q, v] = np.einsum("ij,ij->i", stats[q], mine[v]) + slack[q, v] >= least[q]
+            alive[q, v] = np.einsum("ij,ij->i", stats[q], mine[v]) >= limit[q]
     q, v = np.nonzero(alive)
     if len(q) > alive.size / 16:
         found = exact_products(queries, vectors, False)[q, v]
