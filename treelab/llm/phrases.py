@@ -25,7 +25,7 @@ from treelab.plans.workspace import run_dir, write_table
 
 LONGEST = 4
 THRESHOLD = 30
-SHARDS = 4
+SHARDS = 2
 TOP = 2000
 SCALE = 2_000_000
 COVERED = 80  # percent of a phrase's occurrences that lie in one longer phrase
@@ -38,9 +38,22 @@ BITS_EACH, MOST_BITS, BUCKET_BITS = 16, 1 << 29, 1 << 15
 FOLD = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
+class WordHashes(dict):
+    """64-bit hashes by word, made when first asked for; it starts anew after half a million words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = code = hash_word(word)
+        return code
+
+
+_HASHES = WordHashes()
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
     """Texts end to end, about a million words at a time: the languages, the language number of each
-    word, the words, their hashes, and which of them are words and not ends of pieces."""
+    word, the words, and their hashes. A full stop stands for every end of a piece or text."""
     for batch in batches:
         languages, codes = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True) if len(batch) else ([], [])
         words, owner, lengths = [], [], []
@@ -51,47 +64,44 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.
             owner.append(codes[k])
             lengths.append(len(found))
             if len(words) >= WORDS_AT_ONCE or k == len(batch) - 1:
-                hashes = np.fromiter(map(hash_word, words), np.uint64, len(words))
-                yield list(languages), np.repeat(owner, lengths), words, hashes, hashes != hash_word(b".")
+                yield list(languages), np.repeat(owner, lengths), words, np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
                 words, owner, lengths = [], [], []
 
 
-def _phrase_keys(languages: list[str], owner: np.ndarray, hashes: np.ndarray, real: np.ndarray,
-                 longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: the hash of the phrase that starts at each word, and whether there is one."""
-    seeds = np.array([hash_word(b"language " + x.encode("utf-8", "surrogatepass")) for x in languages], np.uint64)
-    keys, there = seeds[owner], np.ones(len(owner), bool)
-    for length in range(1, longest + 1):
-        shift = len(hashes) - length + 1
-        if shift <= 0:
-            return
-        keys = _mix64(keys[:shift] * _ODD + hashes[length - 1:])
-        there = there[:shift] & real[length - 1:]
-        yield length, keys, there
-
-
 def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _phrases(languages: list[str], owner: np.ndarray, hashes: np.ndarray, known: np.ndarray,
+             longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: where phrases start whose two parts are both known, their hashes, the hashes
+    of both parts (of single words, their own), and which of the phrases are known themselves."""
+    seeds = np.array([hash_word(b"language " + x.encode("utf-8", "surrogatepass")) for x in languages], np.uint64)
+    places = np.flatnonzero(hashes != hash_word(b"."))
+    keys = _mix64(seeds[owner[places]] * _ODD + hashes[places])
+    first = last = keys
+    for length in range(1, longest + 1):
+        passed = _holds(known, keys)
+        yield length, places, keys, (first, last), passed
+        places, keys = places[passed], keys[passed]
+        follow = np.flatnonzero(places[1:] == places[:-1] + 1)
+        first, last, places = keys[follow], keys[follow + 1], places[follow]
+        keys = _mix64(first * _ODD + hashes[places + length])
+
+
 def _scan(shared, words_too: bool, longest: int):
     """Count the words, if wanted, and every longer phrase whose two parts are known, one of them
     for less than a cycle."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, fresh = shared.value
-        for languages, owner, _, hashes, real in _streams(batches):
-            before = None
-            for length, keys, there in _phrase_keys(languages, owner, hashes, real, longest):
-                if before is None:
-                    counted = there if words_too else np.zeros(len(there), bool)
-                else:
-                    old, new = before
-                    counted = there & old[:-1] & old[1:] & (new[:-1] | new[1:])
-                if length < longest:
-                    old = there & _holds(known, keys)
-                    before = old, old & _holds(fresh, keys)
-                found, n = np.unique(keys[counted], return_counts=True)
+        for languages, owner, _, hashes in _streams(batches):
+            for length, _, keys, (first, last), _ in _phrases(languages, owner, hashes, known, longest):
+                if length > 1:
+                    keys = keys[_holds(fresh, first) | _holds(fresh, last)]
+                elif not words_too:
+                    continue
+                found, n = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), length, np.int32)),
                                                   pa.array(n.astype(np.int64))], ["key", "length", "n"])
     return scan
@@ -100,15 +110,15 @@ def _scan(shared, words_too: bool, longest: int):
 def _count_exactly(shared, longest: int):
     """Count phrases in the bitmap by their words. All words of a language are counted as length 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for languages, owner, words, hashes, real in _streams(batches):
-            totals = np.bincount(owner[real], minlength=len(languages))
-            rows = [(language, "", 0, int(n)) for language, n in zip(languages, totals, strict=True) if n]
-            for length, keys, there in _phrase_keys(languages, owner, hashes, real, longest):
-                places = np.flatnonzero(there)
-                places = places[_holds(shared.value, keys[places])]
-                _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
+        for languages, owner, words, hashes in _streams(batches):
+            rows = []
+            for length, places, keys, _, passed in _phrases(languages, owner, hashes, shared.value, longest):
+                if length == 1:
+                    totals = np.bincount(owner[places], minlength=len(languages))
+                    rows += [(language, "", 0, int(n)) for language, n in zip(languages, totals, strict=True) if n]
+                _, first, n = np.unique(keys[passed], return_index=True, return_counts=True)
                 rows += [(languages[owner[at]], b" ".join(words[at:at + length]).decode("utf-8", "surrogatepass"), length, many)
-                         for at, many in zip(places[first].tolist(), n.tolist(), strict=True)]
+                         for at, many in zip(places[passed][first].tolist(), n.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(list(x), t) for x, t in zip(
                 zip(*rows, strict=True) if rows else ([], [], [], []), (pa.string(), pa.string(), pa.int32(), pa.int64()), strict=True)],
                 ["lang", "phrase", "length", "n"])
