@@ -21,7 +21,7 @@ from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
 from treelab.operators import greedy, ranking, stats, validate
-from treelab.plans import demand, pages
+from treelab.plans import demand, model_choice, pages
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
 from treelab.sources.files import read_lines
@@ -74,6 +74,21 @@ def demand_category_limit_compare(spark: SparkSession, folder: str) -> DataFrame
     return demand.category_limit_compare(spark, _hours(spark, folder), run_dir(spark, "demand_category_limit_compare"))
 
 
+def demand_model_select_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of each depth and bin setting; the best one is saved and tested."""
+    return model_choice.select_and_publish(spark, _hours(spark, folder), run_dir(spark, "demand_model_select_and_publish"))
+
+
+def demand_monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of each month's predictions by a tree fitted on what was known before it."""
+    return model_choice.monthly_backtest(spark, _hours(spark, folder), run_dir(spark, "demand_monthly_backtest"))
+
+
+def demand_tree_ensembles_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the single demand tree, a random forest and boosted trees on one split."""
+    return model_choice.ensembles_compare(spark, _hours(spark, folder), run_dir(spark, "demand_tree_ensembles_compare"))
+
+
 def demand_error_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     run = demand.demand_tree_header_read(spark, _hours(spark, folder), run_dir(spark, "demand_error_by_hour"))
     return write_table(demand.error_by_hour(run.scored), f"{run.out_dir}/by_hour")
@@ -133,6 +148,11 @@ def page_auc_by_score_kind(spark: SparkSession, folder: str) -> DataFrame:
     return pages.auc_by_score_kind(spark, run)
 
 
+def page_prediction_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raised or lowered every page's predicted probability."""
+    return pages.prediction_reasons(spark, _pages(spark, folder), run_dir(spark, "page_prediction_reasons"))
+
+
 def page_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_confusion_counts"))
     return pages.confusion_counts(run.scored)
@@ -181,6 +201,22 @@ def ingest_hour_files(spark: SparkSession, path: str) -> DataFrame:
                    run_dir(spark, "ingest_hour_files"))
 
 
+def page_records_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed pages of the crawl files under the folder path, whose quoted text may run over many lines."""
+    records = page_lines.read_records(read_lines(spark, path)).select("file", *page_lines.PAGE_LINE_COLUMNS)
+    return write_table(records, f"{run_dir(spark, 'page_records_from_files')}/typed")
+
+
+def score_page_files(spark: SparkSession, path: str, model_path: str) -> DataFrame:
+    """Every readable page of the crawl files under the folder path, scored with a saved page model."""
+    return pages.score_lines(spark, read_lines(spark, path), model_path, run_dir(spark, "score_page_files"))
+
+
+def demand_tree_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scored holdout of the limit-24 demand tree on comma-separated export files under the folder path."""
+    return demand.demand_tree_from_files(spark, path, run_dir(spark, "demand_tree_from_files")).scored
+
+
 def ingest_page_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(page_lines.classify_lines(_page_lines(spark, folder)), page_lines.PAGE_LINE_COLUMNS,
                    run_dir(spark, "ingest_page_lines"))

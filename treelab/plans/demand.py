@@ -14,13 +14,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL
+from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL, hour_export_schema
 from treelab.functions.split import split_side
 from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, current_hour_records
 from treelab.operators.features import zero_filled
 from treelab.operators.trees import demand_pipeline, fit_order, heap_numbered, leaf_count, rmse, saved_nodes, tree_stage
 from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import hour_lines
+from treelab.sources.files import read_delimited
 
 RAW = "raw_"
 
@@ -112,6 +113,13 @@ def demand_tree_declared_schema(spark: SparkSession, bike_hour_lines: DataFrame,
     return run_demand_tree(spark, declared_model_rows(bike_hour_lines), out_dir, ["file", "line_no"], keep, 20)
 
 
+def demand_tree_from_files(spark: SparkSession, path: str, out_dir: str) -> DemandRun:
+    """Comma-separated export files with a header, at any depth under the folder path, read under the declared schema;
+    limit-24 categories, keyed on instant. Lines without a count, repeated headers among them, are left out."""
+    rows = model_rows(read_delimited(spark, path, schema=hour_export_schema()), ["instant"])
+    return run_demand_tree(spark, rows, out_dir, ["instant"], ["instant"], 24)
+
+
 def error_by_hour(scored: DataFrame) -> DataFrame:
     """Per hour of day: n, mean cnt, mean prediction and rmse of the scored holdout."""
     return scored.groupBy("hr").agg(

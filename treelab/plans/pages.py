@@ -209,6 +209,64 @@ def save_and_score(spark: SparkSession, site_pages: DataFrame, out_dir: str, see
     return write_table(out, f"{out_dir}/scored")
 
 
+def score_lines(spark: SparkSession, lines: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Score crawl lines with a saved page model: one row per good data line, judged or not.
+
+    Writes bad lines to <out_dir>/quarantine and the scored pages (file, urlid, url, label, prediction, probability) to
+    <out_dir>/scored. A missing number counts as 0.0, and a category that the model doesn't know goes to its extra slot.
+    """
+    typed, quarantine = page_lines.ingest(lines)
+    write_table(quarantine, f"{out_dir}/quarantine")
+    rows = typed.select("file", "urlid", "url", "alchemy_category", *zero_filled(PAGE_NUMERIC), "label")
+    scored = score_pages(PipelineModel.load(model_path), rows)
+    return write_table(scored.select("file", "urlid", "url", "label", "prediction", "probability"), f"{out_dir}/scored")
+
+
+def leaf_reasons(nodes: list[dict], names: list[str]) -> list[tuple[int, str, float]]:
+    """(leaf, feature, effect) for a fitted 0/1 tree, leaves numbered from left to right.
+
+    On the way to a leaf, each split moves the share of label 1 from its node's to the next one's. That change is credited to the
+    feature it tests. The root's share is the effect of the feature `base`.
+    """
+    by_id = {n["heap_id"]: n for n in nodes}
+    share = lambda n: n["impurity_stats"][1] / sum(n["impurity_stats"])
+    found, leaf = [], 0
+    stack = [(1, {"base": share(by_id[1])})]
+    while stack:
+        at, effects = stack.pop()
+        node = by_id[at]
+        if node["is_leaf"]:
+            found += [(leaf, feature, effect) for feature, effect in effects.items()]
+            leaf += 1
+            continue
+        feature = names[node["feature"]]
+        for child in (2 * at + 1, 2 * at):  # the left one is taken next
+            effect = effects.get(feature, 0.0) + share(by_id[child]) - share(node)
+            stack.append((child, {**effects, feature: effect}))
+    return found
+
+
+def prediction_reasons(spark: SparkSession, site_pages: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
+    """How much each feature raised or lowered every current page's probability: urlid, feature, effect.
+
+    The model is the one of save_and_score. A page's effects, `base` included, add up to its probability. All
+    category slots count as alchemy_category. Pages only get the number of their leaf; reasons are listed per leaf, of
+    which a tree of depth 10 has 1,024 at most.
+    """
+    save_and_score(spark, site_pages, out_dir, seed)
+    model = PipelineModel.load(f"{out_dir}/model")
+    tree = model.stages[-1].setLeafCol("leaf")
+    n_categories = len(slot_names(model)) - len(PAGE_NUMERIC)
+    names = ["alchemy_category"] * n_categories + PAGE_NUMERIC
+    reasons = spark.createDataFrame(leaf_reasons(heap_numbered(saved_nodes(spark, f"{out_dir}/model", model)), names),
+                                    "leaf int, feature string, effect double")
+    rows = spark.read.parquet(f"{out_dir}/current").select("urlid", "alchemy_category", *zero_filled(PAGE_NUMERIC))
+    for stage in [*model.stages[:-1], tree]:
+        rows = stage.transform(rows)
+    placed = rows.select("urlid", F.col("leaf").cast("int").alias("leaf"))
+    return write_table(placed.join(F.broadcast(reasons), "leaf").select("urlid", "feature", "effect"), f"{out_dir}/reasons")
+
+
 def slot_names(model: PipelineModel, category_prefix: str = "", unseen: str = "unseen") -> list[str]:
     """Names of the tree's feature slots: the K train categories in index order, the extra
     slot, then the 22 measures."""

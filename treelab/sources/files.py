@@ -39,13 +39,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
                    schema: T.StructType | None = None) -> DataFrame:
-    """Delimited files with a header line; quotes honoured, a doubled quote stands for one.
+    """Delimited files at any depth under path, with a header line; quotes honoured, a doubled quote stands for one.
 
     Without a schema every column is a string named by the header; with one, its fields are
     bound by position and a value that does not parse becomes null.
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-              .option("escape", '"').option("mode", "PERMISSIVE"))
+              .option("escape", '"').option("mode", "PERMISSIVE").option("recursiveFileLookup", True))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:

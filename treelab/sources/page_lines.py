@@ -20,6 +20,7 @@ from treelab.functions.text import (
     split_outside_quotes,
 )
 from treelab.sources.hour_lines import with_header
+from treelab.sources.quoted_records import join_quoted_lines
 
 MISSING_MARKERS = ["", "?"]
 N_FIELDS = len(PAGE_LINE_COLUMNS)
@@ -69,6 +70,13 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine
 
 
+def read_records(lines: DataFrame) -> DataFrame:
+    """Typed pages of crawl files whose quoted fields may run over several lines: file, line_no (where the
+    record begins) and the 27 page columns. An empty category is null."""
+    typed, _ = ingest(join_quoted_lines(lines))
+    return typed.withColumn("alchemy_category", F.nullif("alchemy_category", F.lit("")))
+
+
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per crawl file: line counts by kind, good lines with a tab inside quotes, labelled lines."""
     classified = classify_lines(lines)
