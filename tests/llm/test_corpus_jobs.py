@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -409,3 +410,38 @@ def test_stages_keep_the_columns(spark, docs, tmp_path):
         str(tmp_path / "benchmark.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert set(docs.columns) < set(found.columns) and 0 < found.count()
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<div>" * 100_000 + "</b>" * 100_000, "<!" * 300_000, "<a\"" * 300_000,
+                                  "<b>" * 100_000 + "<div></div>" * 100_000, "<li><ul>" + "<div>" * 100_000 + "<li></li>" * 100_000,
+                                  "<div>" * 100_000 + "<header></header>" * 100_000])
+def test_broken_pages_take_time_in_proportion(page):
+    """Unclosed tags, stray end tags and deep nesting, made up for the test."""
+    begin = time.monotonic()
+    page_text.main_text(page)
+    assert time.monotonic() - begin < 20
+
+
+def test_share_boxes_and_discussions_are_no_article_text():
+    page = ("<body><article><h1>Title</h1>" + "<p>The town opened its new bridge on Monday after two years of work.</p>" * 5
+            + '<div class="share-buttons">Post this</div></article><section class="discussion">I like bridges.</section></body>')
+    text = page_text.main_text(page)
+    assert text.startswith("Title The town") and "Post this" not in text and "I like" not in text
+
+
+def test_rows_without_or_with_shared_ids_are_documents_of_their_own(spark):
+    rng = random.Random(31)
+    texts = [_sentence(rng, 40) for _ in range(3)]
+    rows = [(None, texts[0], "en", "a", 1), (5, texts[1], "en", "a", 1), (5, texts[2], "en", "a", 1), (5, texts[2], "en", "a", 1), (None, None, None, None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(str, (tuple(r) for r in kept.collect()))) == sorted(map(str, set(rows)))
+
+
+@pytest.mark.parametrize("single", [0, 1, 4, 8])
+def test_pairs_meet_whatever_rows_are_free(spark, single):
+    rows = [(k, f"text {k // 2}") for k in range(4000)] + [(10_000 + k, f"alone {k}") for k in range(single)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    shards = {r["doc_id"]: r["shard"] for r in placed.select("doc_id", "shard").collect()}
+    together = sum(shards[k] == shards[k + 1] for k in range(0, 4000, 2))
+    sizes = Counter(shards.values())
+    assert together > 0.95 * 2000 and max(sizes.values()) - min(sizes.values()) <= 1

@@ -255,7 +255,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near duplicates, with its own columns. Rows that repeat a
-    doc_id are one document."""
-    groups = near_duplicate_groups(docs, **options)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near duplicates, with its own columns.
+
+    Every row is a document, whatever its doc_id: rows with a null or shared doc_id stay unless their texts are alike. Null, empty and
+    blank texts are linked with nothing, so all of them stay. An empty table stays empty.
+    """
+    rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), run_dir(docs.sparkSession, "near_duplicate_rows"))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), **options)
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)

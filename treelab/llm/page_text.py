@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,11 +33,11 @@ RAW = frozenset("script style textarea title noscript iframe".split())
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 #: Page furniture by a word in class, id or role.
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
- cookie cookies consent disqus footer header login menu modal nav navbar navigation newsletter notice notices
- pagination pager popup promo promotion related reply replies respond share sharing sidebar signup social
+ cookie cookies consent discussion disqus feedback footer header login menu modal nav navbar navigation newsletter notice notices
+ pagination pager popup promo promotion related reply replies respond responses share sharing sidebar signup social
  sponsor sponsored subscribe toolbar widget contentinfo complementary search""".split())
 #: Words that say nothing about what an element holds.
-NEUTRAL_WORDS = frozenset("""area bar block bottom box container content count form global group inner item items left
+NEUTRAL_WORDS = frozenset("""area bar block bottom box button buttons container content count form global group inner item items left links
  list main outer page panel reader right section site slot title top unit user wrap wrapper""".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
@@ -51,7 +52,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Such an element holds the search for an open sibling.
 SCOPES = {"ul", "ol", "dl", "table", "select", "menu"}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+#: A comment, a tag, or a declaration. A tag that is never closed ends before the next one.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/><"']*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)(?:>|(?=<)|\Z)|<[!?][^<>]*+>?""", re.DOTALL)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
@@ -59,13 +61,17 @@ SPACE = re.compile(r"\s+")
 class Element:
     """One element with its own text and what lies below it."""
 
-    __slots__ = ("name", "parent", "parts", "silent", "linked", "block", "chars", "tags", "link_chars", "link_tags",
+    __slots__ = ("name", "parent", "parts", "silent", "linked", "block", "outer", "listed", "in_article", "chars", "tags", "link_chars", "link_tags",
                  "density", "loose", "score", "best", "kept", "shown", "taken")
 
     def __init__(self, name: str, parent: Element | None, silent: bool):
         self.name, self.parent, self.silent = name, parent, silent
         self.linked = name == "a" or parent is not None and parent.linked
         self.block = name not in INLINE and name != "br"
+        # The nearest element from here upwards that is not inline, the nearest part or scope of a list or table.
+        self.outer = self if parent is None or name not in INLINE else parent.outer
+        self.listed = self if parent is None or name in SIBLINGS or name in SCOPES else parent.listed
+        self.in_article = name == "article" or parent is not None and parent.in_article
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = self.taken = 0
         self.density = self.loose = self.score = 0.0
@@ -91,6 +97,16 @@ def parse(page: str) -> Element:
     """The element tree of a page, with unclosed and stray tags put right as browsers do."""
     root = Element("html", None, False)
     at, place = root, 0
+    still_open: Counter[str] = Counter()
+
+    def close(node: Element) -> Element:
+        """End every open element up to node, and go on in its parent."""
+        inner = at
+        while inner is not node.parent:
+            still_open[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while (found := TOKEN.search(page, place)) is not None:
         if found.start() > place:
             at.parts.append(page[place:found.start()])
@@ -99,37 +115,31 @@ def parse(page: str) -> Element:
             continue
         name = found[2].lower()
         if found[1]:
-            node = at
-            while node is not None and node.name != name:
-                node = node.parent
-            if node is not None and node.parent is not None:
-                at = node.parent
+            if still_open[name] > 0:
+                node = at
+                while node.name != name:
+                    node = node.parent
+                at = close(node)
             continue
         if name in ("html", "body"):
             continue
         if name in BLOCKS:
-            node = at
-            while node.parent is not None and node.name in INLINE:
-                node = node.parent
-            if node.name == "p":
-                at = node.parent
+            if at.outer.name == "p":
+                at = close(at.outer)
         elif name in SIBLINGS:
-            node = at
+            node = at.listed
             while node.parent is not None and node.name not in SCOPES and node.name not in SIBLINGS[name]:
-                node = node.parent
+                node = node.parent.listed
             if node.name in SIBLINGS[name]:
-                at = node.parent
-        inside_article = False
-        if name == "header":  # an article's own heading is part of its text
-            node = at
-            while node is not None and not inside_article:
-                inside_article, node = node.name == "article", node.parent
-        child = Element(name, at, at.silent or name in SILENT or _is_furniture(name, found[3]) and not inside_article)
+                at = close(node)
+        own_heading = name == "header" and at.in_article  # an article's own heading is part of its text
+        child = Element(name, at, at.silent or name in SILENT or _is_furniture(name, found[3]) and not own_heading)
         at.parts.append(child)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, place)
             place = end.end() if end else len(page)
         elif name not in VOID and not found[3].endswith("/"):
+            still_open[name] += 1
             at = child
     if place < len(page):
         at.parts.append(page[place:])

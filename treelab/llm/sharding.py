@@ -3,7 +3,8 @@
 Balanced label propagation: linked documents start spread evenly over the shards. In every
 round each one looks at how many of its neighbours each shard holds and asks to move where most
 of them are. Moves are granted within quotas: a shard takes in what it has room for, and two
-full shards may swap equally many. Documents without links then fill each shard up to its exact
+full shards may swap equally many. In every third round, only shards with room may be asked for, so that
+groups larger than a shard fill the next one. Documents without links then fill each shard up to its exact
 capacity. Neighbours are counted per group of linked documents, never pair by pair.
 """
 
@@ -19,7 +20,7 @@ from treelab.llm.words import as_text
 from treelab.plans.workspace import run_dir, write_table
 
 SHARDS = 8
-ROUNDS = 10
+ROUNDS = 15
 
 
 def grant_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
@@ -36,12 +37,12 @@ def grant_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tup
     return granted
 
 
-def _preferred(counts: list[Column], open_shards: set[int]) -> Column:
+def _preferred(counts: list[Column], open_shards: set[int], step: int) -> Column:
     """The shard with most neighbours among the row's own and the open ones. Ties go to open
-    shards, then by a hash of the group, so that all members choose alike."""
+    shards, then by a hash of the group and round: all members choose alike, and anew in each round."""
     choices = [F.when(F.lit(b in open_shards) | (F.col("shard") == b),
                       F.struct(n.alias("n"), F.lit(b in open_shards).alias("open"),
-                               F.xxhash64("link", F.lit(b)).alias("tie"), F.lit(b).alias("shard")))
+                               F.xxhash64("link", F.lit(b), F.lit(step)).alias("tie"), F.lit(b).alias("shard")))
                for b, n in enumerate(counts)]
     return F.array_max(F.array(*choices))["shard"]
 
@@ -64,19 +65,24 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     linked_ids = linked.select("row_id")
     state = write_table(line_up(linked, "all", ["row_id"], "at", total)
                         .select("row_id", "link", F.pmod("at", F.lit(shards)).cast("int").alias("shard")), f"{folder}/0")
-    load = _per_shard(state, shards)
+    load, idle = _per_shard(state, shards), 0
     for step in range(1, rounds + 1):
         room = [c - n for c, n in zip(capacity, load, strict=True)]
-        open_shards = {b for b, free in enumerate(room) if free > 0} or set(range(shards))
+        every = set(range(shards))
+        open_shards = every if step % 3 else {b for b, free in enumerate(room) if free > 0} or every
         near = state.groupBy("link").agg(*[F.count_if(F.col("shard") == b).alias(f"near{b}") for b in range(shards)])
         wishes = write_table(state.join(near, "link").select(
-            "row_id", "link", "shard", _preferred([F.col(f"near{b}") for b in range(shards)], open_shards).alias("goal")),
+            "row_id", "link", "shard", _preferred([F.col(f"near{b}") for b in range(shards)], open_shards, step).alias("goal")),
             f"{folder}/wishes{step}")
         wanted = {(r["shard"], r["goal"]): r["n"] for r in
                   wishes.where("shard <> goal").groupBy("shard", "goal").agg(F.count("*").alias("n")).collect()}
         granted = grant_moves(wanted, room)
         if not any(granted.values()):
-            break
+            idle += 1
+            if idle == 2:  # neither kind of round moves anything
+                break
+            continue
+        idle = 0
         move = F.col("shard") * shards + F.col("goal")
         queue = line_up(wishes.withColumn("move", move), "move", ["link", "row_id"], "at", total)
         quota = reduce(lambda rest, flow: F.when(F.col("move") == flow[0][0] * shards + flow[0][1], flow[1]).otherwise(rest),
