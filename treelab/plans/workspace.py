@@ -7,6 +7,8 @@ fresh sub-folder per run, so reruns never collide and nothing has to be deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +23,33 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_watchers: list[list[str]] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job."""
-    return f"{shared_root(spark)}/treelab/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/treelab/{job}/{uuid.uuid4().hex}"
+    for made in _watchers:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def made_folders() -> Iterator[list[str]]:
+    """A list that gathers the folders run_dir names while the block runs."""
+    made: list[str] = []
+    _watchers.append(made)
+    try:
+        yield made
+    finally:
+        _watchers[:] = [one for one in _watchers if one is not made]
+
+
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders gathered by made_folders, and empty the list."""
+    while made:
+        fs, path = _fs(spark, made.pop())
+        fs.delete(path, True)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
