@@ -6,6 +6,7 @@ import csv
 
 from pyspark.sql import functions as F
 
+from treelab.functions import text
 from treelab.functions.text import is_number, is_valid_date, split_literal, split_outside_quotes
 
 
@@ -51,3 +52,9 @@ def test_number_and_date_rules(spark):
     dates = spark.createDataFrame([("2011-01-01",), ("2011-02-30",), (" 2011-01-01",), ("2011-1-1",)], "s string")
     ok = {r["s"]: r["ok"] for r in dates.select("s", is_valid_date(F.col("s")).alias("ok")).collect()}
     assert ok == {"2011-01-01": True, "2011-02-30": False, " 2011-01-01": False, "2011-1-1": False}
+
+
+def test_one_carriage_return_goes_and_numbers_end_where_they_end(spark):
+    row = spark.createDataFrame([("a\r\r", "12\n", "2012-01-01\r")], "line string, number string, day string").select(
+        text.strip_one_cr(F.col("line")), text.is_number(F.col("number")), text.is_integer(F.col("number")), text.is_valid_date(F.col("day"))).first()
+    assert tuple(row) == ("a\r", False, False, False)

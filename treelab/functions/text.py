@@ -11,19 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with an optional exponent, such as 3, -0.25, .5 or 8.5e-05.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A plain decimal number: digits with an optional fraction, no sign other than minus, no exponent.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_one_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_number(text: Column) -> Column:
@@ -39,17 +39,6 @@ def is_valid_date(text: Column) -> Column:
     return text.rlike(DATE_PATTERN) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
 
 
-def number_or_null(text: Column, missing: list[str]) -> Column:
-    """Parsed double for a number, null for a missing marker, and null for anything else."""
-    return F.when(text.isin(*missing), F.lit(None).cast("double")).otherwise(
-        F.when(is_number(text), text.try_cast("double")))
-
-
-def number_is_bad(text: Column, missing: list[str]) -> Column:
-    """True when text is neither a number nor one of the missing markers (null text counts as bad)."""
-    return F.coalesce(~(text.isin(*missing) | is_number(text)), F.lit(True))
-
-
 def split_literal(line: Column, sep: str) -> Column:
     """Split on every occurrence of sep, keeping empty fields; quotes mean nothing."""
     return F.split(line, re.escape(sep), -1)

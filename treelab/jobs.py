@@ -21,7 +21,7 @@ from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
 from treelab.operators import greedy, ranking, stats, validate
-from treelab.plans import demand, model_choice, pages
+from treelab.plans import demand, model_choice, pages, pruning
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
 from treelab.sources.files import read_lines
@@ -79,6 +79,11 @@ def demand_model_select_and_publish(spark: SparkSession, folder: str) -> DataFra
     return model_choice.select_and_publish(spark, _hours(spark, folder), run_dir(spark, "demand_model_select_and_publish"))
 
 
+def demand_tree_pruned(spark: SparkSession, folder: str) -> DataFrame:
+    """Every size of the demand tree as it is cut back, with its errors; the best one is saved."""
+    return pruning.pruned_tree(spark, _hours(spark, folder), run_dir(spark, "demand_tree_pruned"))
+
+
 def demand_monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Error of each month's predictions by a tree fitted on what was known before it."""
     return model_choice.monthly_backtest(spark, _hours(spark, folder), run_dir(spark, "demand_monthly_backtest"))
@@ -314,6 +319,11 @@ def page_category_frequency_index(spark: SparkSession, folder: str) -> DataFrame
     return feat.frequency_index(feat.judged_pages(cur.current_pages(_pages(spark, folder), ["alchemy_category", "label"])))
 
 
+def page_frequent_hosts_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index of the hosts with at least 0.1% of all current pages."""
+    return feat.frequent_hosts(cur.current_pages(_pages(spark, folder), ["url"]))
+
+
 def page_assembled_features(spark: SparkSession, folder: str) -> DataFrame:
     site = _pages(spark, folder)
     return feat.assembled_page_features(feat.judged_pages(cur.current_pages(site, PAGE_MODEL_COLUMNS)), feat.category_dictionary(site))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL, PAGE_NUMERIC
+from treelab.operators.current import CURRENT_PAGES_SQL
 
 
 def zero_filled(columns: list[str]) -> list[Column]:
@@ -62,6 +63,25 @@ def frequency_index(df: DataFrame, column: str = "alchemy_category") -> DataFram
     return counts.select("category", "n_pages", (F.row_number().over(order) - 1).cast("int").alias("index"))
 
 
+def page_host(url: Column) -> Column:
+    """The part of a url between :// and the next /, ?, # or its end, in lower case; null where there is none."""
+    return F.nullif(F.lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.lit(""))
+
+
+def frequent_hosts(pages: DataFrame, least_share: float = 0.001) -> DataFrame:
+    """(host, n_pages, host_index) for every host with at least that share of all pages, the most frequent first.
+
+    A model gives all other hosts, and pages without one, one more index. Pages are counted per host before they move, so a
+    host with very many pages costs one row per task, and at most 1 / least_share hosts are numbered.
+    """
+    counts = pages.groupBy(page_host(F.col("url")).alias("host")).agg(F.count(F.lit(1)).alias("n_pages"))
+    total = pages.agg(F.count(F.lit(1)).alias("_total"))
+    # total is a single row.
+    often = counts.crossJoin(F.broadcast(total)).where(F.col("host").isNotNull() & (F.col("n_pages") >= F.col("_total") * least_share))
+    order = Window.orderBy(F.col("n_pages").desc(), F.col("host").cast("binary"))
+    return often.select("host", "n_pages", (F.row_number().over(order) - 1).cast("int").alias("host_index"))
+
+
 def onehot(index: Column, size: Column | int) -> Column:
     """Dense list of `size` doubles with 1.0 at `index` (all zeros for a null index)."""
     size_col = F.lit(size) if isinstance(size, int) else size
@@ -118,7 +138,6 @@ def index_with_unseen(train: DataFrame, test: DataFrame, column: str = "alchemy_
 
 
 def _judged_pages_sql() -> str:
-    from treelab.operators.current import CURRENT_PAGES_SQL
     return f"judged AS (SELECT * FROM ({CURRENT_PAGES_SQL}) WHERE label IN (0, 1))"
 
 
@@ -145,3 +164,11 @@ FROM (SELECT alchemy_category AS category, count(*) AS n,
              CAST(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives
       FROM judged GROUP BY 1)
 """
+
+# Hosts with at least 0.1% of all current pages, in SQL.
+FREQUENT_HOSTS_SQL = f"""
+WITH pages AS (SELECT nullif(lower(regexp_extract(url, '://([^/?#]*)', 1)), '') AS host FROM ({CURRENT_PAGES_SQL})),
+counts AS (SELECT host, count(*) AS n_pages FROM pages WHERE host IS NOT NULL GROUP BY host)
+SELECT host, n_pages, CAST(row_number() OVER (ORDER BY n_pages DESC, host) - 1 AS INTEGER) AS host_index
+FROM counts WHERE n_pages >= 0.001 * (SELECT count(*) FROM pages)
+"""

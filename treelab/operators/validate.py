@@ -94,8 +94,8 @@ def page_violations(records: DataFrame) -> DataFrame:
         checks.append(_violation(x.isNotNull() & bad, "bad_count", c))
     checks.append(_violation(F.col("alchemy_category").isNull(), "missing_category", "alchemy_category"))
     cat, score = F.col("alchemy_category"), F.col("alchemy_category_score")
-    mismatch = (score.isNull() & cat.isNotNull() & (cat != "?")) | (score.isNotNull() & (cat == "?"))
-    checks.append(_violation(F.coalesce(mismatch, F.lit(False)), "score_mismatch", "alchemy_category_score"))
+    unknown = cat.eqNullSafe(F.lit("?"))
+    checks.append(_violation(score.isNull() != unknown, "score_mismatch", "alchemy_category_score"))
     url_ok = F.col("url").rlike(r"^https?://[^/?#\s]+")
     checks.append(_violation(~F.coalesce(url_ok, F.lit(False)), "bad_url", "url"))
     return _explode_rules(records, ["urlid", "fetched_at"], checks)
@@ -144,8 +144,7 @@ def _page_violations_sql() -> str:
         parts.append(row("bad_count", c, f"{c} IS NOT NULL AND {bad}"))
     parts.append(row("missing_category", "alchemy_category", "alchemy_category IS NULL"))
     parts.append(row("score_mismatch", "alchemy_category_score",
-                     "coalesce((alchemy_category_score IS NULL AND alchemy_category IS NOT NULL AND alchemy_category <> '?')"
-                     " OR (alchemy_category_score IS NOT NULL AND alchemy_category = '?'), false)"))
+                     "(alchemy_category_score IS NULL) <> (alchemy_category IS NOT DISTINCT FROM '?')"))
     parts.append(row("bad_url", "url", "NOT coalesce(regexp_matches(url, '^https?://[^/?#\\s]+'), false)"))
     return f"SELECT DISTINCT * FROM (\n{_union(parts)}\n)"
 

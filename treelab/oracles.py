@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from treelab.functions.split import HOUR_KEYED_SPLIT_SQL, PAGE_KEYED_SPLIT_SQL
 from treelab.operators.current import CURRENT_HOUR_RECORDS_SQL, CURRENT_PAGES_SQL
-from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_RATES_SQL, FREQUENCY_INDEX_SQL
+from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_RATES_SQL, FREQUENCY_INDEX_SQL, FREQUENT_HOSTS_SQL
 from treelab.operators.ranking import FEATURE_AUC_SQL, ROC_CURVE_SQL
 from treelab.operators.validate import HOUR_VIOLATIONS_SQL, PAGE_VIOLATIONS_SQL
 from treelab.plans.demand import CATEGORY_MAPS_SQL, DAILY_DEMAND_SQL, LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
@@ -21,6 +21,7 @@ ORACLE_SQL: dict[str, str] = {
     "page_keyed_split": PAGE_KEYED_SPLIT_SQL,
     "page_category_dictionary": CATEGORY_DICTIONARY_SQL,
     "page_category_frequency_index": FREQUENCY_INDEX_SQL,
+    "page_frequent_hosts_index": FREQUENT_HOSTS_SQL,
     "page_category_label_rates": CATEGORY_LABEL_RATES_SQL,
     "hour_lines_drop_headers": DROP_HEADER_LINES_SQL,
     "demand_profile_baseline_rmse": PROFILE_BASELINE_SQL,

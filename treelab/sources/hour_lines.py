@@ -109,8 +109,8 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def line_counts(classified: DataFrame) -> DataFrame:
-    """Header, blank, good and bad line counts over a classified export."""
-    return classified.agg(*[F.sum(F.when(F.col("kind") == k, 1).otherwise(0)).cast("bigint").alias(f"n_{k}")
+    """Per file: header, blank, good and bad line counts of a classified export."""
+    return classified.groupBy("file").agg(*[F.sum(F.when(F.col("kind") == k, 1).otherwise(0)).cast("bigint").alias(f"n_{k}")
                             for k in ("header", "blank", "good", "bad")])
 
 
