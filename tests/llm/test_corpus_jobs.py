@@ -359,6 +359,18 @@ def test_labels_are_learned_from_spaced_numbers(spark):
                                                      9: ["GB29 NWBK 6016 1331 9268 19"]}
 
 
+def test_contexts_are_learned_from_the_words_around_seeds(spark):
+    # Numbers made up for the test.
+    texts = ([f"You can call me at +1 (521) 555-62{k}, any time." for k in range(10, 50)]
+             + [f"Or ask: +1 (521) 555-63{k} is my number" for k in range(10, 30)]
+             + ["You can call me at 555-6210. Any time.", "Then 030 1234567 is my number", "The part is 555-6210, any time", "We sold 555-6210 in May",
+                "call me at noon", "1 " * 50_000, "a b " * 50_000, "1 ABCD " * 30_000])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "id"]
+             for r in personal_data.find_personal_data(rows).collect()}
+    assert {k: v for k, v in found.items() if v} == {60: ["555-6210"], 61: ["030 1234567"]}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="has-sidebar">
 <nav><ul><li><a href="/">Home</a><li><a href="/x">More links</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <div id="content"><article><h1>A&amp;B</h1><p><b>First  words</b> here<br><p>Second &lt;block&gt; with <a href="/y">a link</a>.</p>%s
