@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from treelab.functions.split import split_rows, split_side
-from treelab.operators.current import current_hour_records, current_pages, merge_hour_records, merge_pages
+from treelab.operators import current
+from treelab.operators.current import (
+    current_buckets,
+    current_hour_records,
+    current_pages,
+    merge_hour_records,
+    merge_pages,
+    read_current,
+)
+from treelab.plans.workspace import list_children
 
 
 def test_split_is_stable_across_partitionings(spark):
@@ -61,17 +70,15 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir, scratch_dir):
 
 def test_pages_one_row_per_urlid(spark, odd_dir, scratch_dir):
     site = spark.read.parquet(f"{odd_dir}/site_pages.parquet")
-    current = current_pages(site)
-    assert current.count() == site.select("urlid").distinct().count()
+    latest_pages = current_pages(site)
+    assert latest_pages.count() == site.select("urlid").distinct().count()
     latest = site.groupBy("urlid").agg(F.max("fetched_at").alias("m"))
-    assert current.join(latest, "urlid").where(F.col("fetched_at") != F.col("m")).count() == 0
+    assert latest_pages.join(latest, "urlid").where(F.col("fetched_at") != F.col("m")).count() == 0
     merged = merge_pages(spark, site, f"{scratch_dir}/pages")
-    assert merged.exceptAll(current).count() == 0
+    assert merged.exceptAll(latest_pages).count() == 0
 
 
 def test_merge_goes_on_after_a_halfway_write_and_rewrites_only_touched_buckets(spark, odd_dir, scratch_dir):
-    from treelab.operators.current import current_buckets
-
     table = f"{scratch_dir}/hours"
     hours = spark.read.parquet(f"{odd_dir}/bike_hours.parquet")
     whole = merge_hour_records(spark, hours, table)
@@ -84,3 +91,28 @@ def test_merge_goes_on_after_a_halfway_write_and_rewrites_only_touched_buckets(s
     after = current_buckets(spark, table)
     assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
     assert sum(before[b] != after[b] for b in after) == 1
+
+
+def test_a_delivery_of_one_month_rewrites_only_that_month(spark, small_dir, scratch_dir):
+    hours = spark.read.parquet(f"{small_dir}/bike_hours.parquet")
+    merge_hour_records(spark, hours, f"{scratch_dir}/hours")
+    before = current_buckets(spark, f"{scratch_dir}/hours")
+    month = hours.where(F.trim("dteday").like("2012-03-%"))
+    assert month.count() > 0 and len(before) > 12
+    merge_hour_records(spark, month, f"{scratch_dir}/hours")
+    after = current_buckets(spark, f"{scratch_dir}/hours")
+    assert {name for name in after if after[name] != before.get(name)} == {"1.2012-03"}
+    assert all(sum(f.endswith(".parquet") for f in list_children(spark, path)) == 1 for path in after.values())
+
+
+def test_pages_are_dealt_into_more_buckets_as_their_table_grows(spark, odd_dir, scratch_dir, monkeypatch):
+    site = spark.read.parquet(f"{odd_dir}/site_pages.parquet")
+    middle = site.agg(F.expr("percentile_approx(urlid, 0.1)")).first()[0]
+    monkeypatch.setattr(current, "PAGES_PER_BUCKET", site.count() // 3)
+    merge_pages(spark, site.where(F.col("urlid") < middle), f"{scratch_dir}/pages")
+    assert set(current_buckets(spark, f"{scratch_dir}/pages")) == {"1.0"}
+    merged = merge_pages(spark, site.where(F.col("urlid") >= middle), f"{scratch_dir}/pages")
+    assert set(current_buckets(spark, f"{scratch_dir}/pages")) == {f"4.{k}" for k in range(4)}
+    whole = current_pages(site)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    assert read_current(spark, f"{scratch_dir}/none", site.schema).count() == 0

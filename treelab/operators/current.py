@@ -8,12 +8,14 @@ moves. Ties in the ordering only happen between exact copies, so any winner is t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treelab.functions.schemas import HOUR_RECORD_COLUMNS, PAGE_RECORD_COLUMNS
+from treelab.functions.text import is_valid_date
 from treelab.plans.workspace import list_children, path_exists
 
 
@@ -53,52 +55,79 @@ def current_pages(deliveries: DataFrame, columns: list[str] | None = None) -> Da
 
 
 VERSION_PREFIX = "version="
-BUCKETS = 64
+BUCKET_PREFIX = "bucket="
+#: Pages that a bucket holds on average before the table is dealt into twice as many.
+PAGES_PER_BUCKET = 2_000_000
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[str]:
     return [name for name in list_children(spark, table_path) if name.startswith(VERSION_PREFIX)]
 
 
-def current_buckets(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Newest folder of each key bucket of a merged table; versions that were not finished don't count."""
-    found: dict[int, str] = {}
+def _layout(bucket: str) -> int:
+    return int(bucket.partition(".")[0])
+
+
+def current_buckets(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Newest folder of each bucket of a merged table, by the bucket's name "<layout>.<part>".
+
+    Versions that were not finished don't count, nor do buckets of a layout that a greater one has replaced.
+    """
+    found: dict[str, str] = {}
     for version in _versions(spark, table_path):
         if path_exists(spark, f"{table_path}/{version}/_SUCCESS"):
             for name in list_children(spark, f"{table_path}/{version}"):
-                if name.startswith("bucket="):
-                    found[int(name.removeprefix("bucket="))] = f"{table_path}/{version}/{name}"
-    return found
+                if name.startswith(BUCKET_PREFIX):
+                    found[name.removeprefix(BUCKET_PREFIX)] = f"{table_path}/{version}/{name}"
+    newest = max(map(_layout, found), default=0)
+    return {bucket: path for bucket, path in found.items() if _layout(bucket) == newest}
 
 
-def merge_into_table(spark: SparkSession, batch: DataFrame, table_path: str, key: Sequence[str], reduce_fn) -> DataFrame:
+def read_current(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """All rows of a merged table; none, if nothing was merged into it yet."""
+    now = current_buckets(spark, table_path)
+    return spark.read.schema(schema).parquet(*now.values()) if now else spark.createDataFrame([], schema)
+
+
+def merge_into_table(spark: SparkSession, batch: DataFrame, table_path: str, layout: int, part: Column,
+                     reduce_fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge a batch of deliveries into a persistent current table and return the new table.
 
-    The table is kept in buckets by a hash of the natural key. A merge reads the buckets that the batch
-    touches, reduces them with the batch, and writes just those as the next version. Readers take the
-    newest finished version of each bucket, so a merge that stopped halfway changes nothing and the next
-    one goes on. The reduction is idempotent and order-free: merging deliveries twice, or in any
-    batching, gives the same table.
+    The table is kept in buckets, one per value of `part`, which depends on the natural key only. A merge reads the
+    buckets that the batch touches, reduces them with the batch, and writes just those as the next version. A new
+    layout, which has to be greater than the one before, rewrites all of them. Readers take the newest finished
+    version of each bucket, so a merge that stopped halfway changes nothing and the next one goes on. The reduction
+    is idempotent and order-free: merging deliveries twice, or in any batching, gives the same table.
     """
-    bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
+    bucket = F.concat_ws(".", F.lit(layout), part)
     before = current_buckets(spark, table_path)
-    touched = {r["bucket"] for r in bucketed.select("bucket").distinct().collect()} if before else set()  # at most BUCKETS
-    merged = batch
-    if old := [before[b] for b in sorted(touched & before.keys())]:
-        merged = spark.read.schema(batch.schema).parquet(*old).unionByName(batch)
+    old = list(before.values())
+    if any(_layout(name) == layout for name in before):
+        touched = {r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()}  # names of buckets only
+        old = [path for name, path in before.items() if name in touched]
+    merged = spark.read.schema(batch.schema).parquet(*old).unionByName(batch) if old else batch
     number = 1 + max((int(v.removeprefix(VERSION_PREFIX)) for v in _versions(spark, table_path)), default=0)
-    reduced = reduce_fn(merged).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
+    # Rebalancing writes a small bucket as one file and spreads a large one over several tasks.
+    reduced = reduce_fn(merged).withColumn("bucket", bucket).hint("rebalance", "bucket")
     reduced.write.partitionBy("bucket").parquet(f"{table_path}/{VERSION_PREFIX}{number:06d}")
-    now = current_buckets(spark, table_path)
-    return spark.read.schema(batch.schema).parquet(*now.values()) if now else batch.limit(0)
+    return read_current(spark, table_path, batch.schema)
 
 
 def merge_hour_records(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
-    return merge_into_table(spark, keyed_hour_records(deliveries), table_path, ["station_id", "dteday", "hr"], current_hour_records)
+    """Merge into a table with one bucket per month, since a delivery holds few months. Days that are no valid date
+    share one."""
+    month = F.when(is_valid_date(F.col("dteday")), F.substring("dteday", 1, 7)).otherwise("other")
+    return merge_into_table(spark, keyed_hour_records(deliveries), table_path, 1, month, current_hour_records)
 
 
 def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
-    return merge_into_table(spark, deliveries.select(*PAGE_RECORD_COLUMNS), table_path, ["urlid"], current_pages)
+    """Merge into a table with buckets by a hash of urlid, as many as its size calls for."""
+    batch = deliveries.select(*PAGE_RECORD_COLUMNS)
+    layout = max(map(_layout, current_buckets(spark, table_path)), default=1)
+    n_rows = read_current(spark, table_path, batch.schema).count() + batch.count()
+    while n_rows > layout * PAGES_PER_BUCKET:
+        layout *= 2
+    return merge_into_table(spark, batch, table_path, layout, F.pmod(F.xxhash64("urlid"), F.lit(layout)).cast("string"), current_pages)
 
 
 # The current hourly records in SQL: latest loaded_at per (station_id, trimmed dteday, hr),

@@ -3,10 +3,10 @@
 Sources are folders where delivery files land (Parquet with a fixed schema); each stream
 reads them with Structured Streaming, one landing file per micro-batch, and hands every
 micro-batch to a function that reduces, parses or scores it and writes it as an epoch
-(see epochs.py). Progress lives in a checkpoint folder, so a stopped stream picks up where
-it left off. Current tables are read as the latest row per key across epochs, the same
-reduction the batch merge uses, so the streamed result equals the batch one whatever the
-batch sizes or the arrival order within equal timestamps.
+(see epochs.py) or merges it into a current table. Progress lives in a checkpoint folder, so a
+stopped stream picks up where it left off. Streams and batches share the same reduction to the
+latest row per key, so the streamed result equals the batch one whatever the batch sizes or the
+arrival order within equal timestamps.
 """
 
 from __future__ import annotations
@@ -27,7 +27,14 @@ from treelab.functions.schemas import (
     PAGE_RECORD_COLUMNS,
 )
 from treelab.functions.text import is_valid_date
-from treelab.operators.current import current_hour_records, current_pages, keyed_hour_records, latest_per_key
+from treelab.operators.current import (
+    current_hour_records,
+    current_pages,
+    latest_per_key,
+    merge_hour_records,
+    merge_pages,
+    read_current,
+)
 from treelab.operators.features import zero_filled
 from treelab.operators.trees import score_pages
 from treelab.sources import hour_lines
@@ -69,20 +76,16 @@ def split_late(batch: DataFrame, hours: int = LATE_AFTER_HOURS) -> tuple[DataFra
 
 def ingest_hours_late(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream hourly deliveries: divert late and invalid rows to <out>/late, merge on-time rows
-    into the current table (latest loaded_at per station, day and hour, ties by instant)."""
+    into the table <out>/current (latest loaded_at per station, day and hour, ties by instant), which is up to date
+    after every micro-batch. Merging a batch again after a restart changes nothing."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*HOUR_RECORD_COLUMNS)
         on_time, late = split_late(rows)
         write_epoch(late, f"{out_dir}/late", epoch_id)
-        write_epoch(current_hour_records(on_time), f"{out_dir}/updates", epoch_id)
+        merge_hour_records(spark, on_time, f"{out_dir}/current")
 
     run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
-    return current_hours_view(spark, out_dir, schema)
-
-
-def current_hours_view(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    updates = read_epochs(spark, f"{out_dir}/updates", _records_schema(schema, HOUR_RECORD_COLUMNS))
-    return latest_per_key(updates, ["station_id", "dteday", "hr"], ["loaded_at", "instant"], HOUR_RECORD_COLUMNS)
+    return read_current(spark, f"{out_dir}/current", _records_schema(schema, HOUR_RECORD_COLUMNS))
 
 
 def _records_schema(schema: T.StructType, columns: list[str]) -> T.StructType:
@@ -141,22 +144,21 @@ def score_hours(spark: SparkSession, source_dir: str, schema: T.StructType, mode
 
 
 def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream page deliveries, keeping one current row per urlid (greatest fetched_at).
+    """Stream page deliveries into the table <out>/current: one row per urlid (greatest fetched_at), up to date after
+    every micro-batch.
 
     Each micro-batch also records how many of its rows were exact repeats (same urlid and
     fetched_at as another row) and how many were older than, or as old as, the urlid's
-    current crawl."""
+    current crawl, in <out>/counts. They are written before the batch is merged, so a restart between the two counts
+    nothing twice."""
     record_schema = _records_schema(schema, PAGE_RECORD_COLUMNS)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
-        latest = current_pages(rows)
+        latest = current_pages(rows, ["urlid", "fetched_at"])
         distinct_rows = rows.select("urlid", "fetched_at").distinct()
-        # Only each urlid's latest fetch time is needed, and only for urlids in this batch: the
-        # scan reads two columns and the reduction shuffles just the batch's keys.
-        before = (read_epochs(spark, f"{out_dir}/updates", record_schema).select("urlid", "fetched_at")
-                  .join(distinct_rows.select("urlid").distinct(), "urlid", "left_semi")
-                  .groupBy("urlid").agg(F.max("fetched_at").alias("_seen")))
+        before = (read_current(spark, f"{out_dir}/current", record_schema).select("urlid", F.col("fetched_at").alias("_seen"))
+                  .join(latest, "urlid", "left_semi"))
         best = latest.select("urlid", F.col("fetched_at").alias("_best"))
         newest = F.greatest(F.col("_best"), F.coalesce(F.col("_seen"), F.col("_best")))
         older = (distinct_rows.join(best, "urlid").join(before, "urlid", "left")
@@ -165,11 +167,11 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
         counts = spark.createDataFrame([(epoch_id, n_rows, n_rows - n_distinct, older)],
                                        "epoch bigint, n_rows bigint, n_repeats bigint, n_older bigint")
         write_epoch(counts, f"{out_dir}/counts", epoch_id)
-        write_epoch(latest, f"{out_dir}/updates", epoch_id)
+        merge_pages(spark, rows, f"{out_dir}/current")
         rows.unpersist()
 
     run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
-    return current_pages(read_epochs(spark, f"{out_dir}/updates", record_schema))
+    return read_current(spark, f"{out_dir}/current", record_schema)
 
 
 def score_pages_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_dir: str,
