@@ -20,7 +20,7 @@ from treelab.functions.schemas import (
 from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
-from treelab.operators import greedy, ranking, stats, validate
+from treelab.operators import drift, greedy, ranking, stats, validate
 from treelab.plans import demand, model_choice, pages, pruning
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
@@ -158,6 +158,19 @@ def page_prediction_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return pages.prediction_reasons(spark, _pages(spark, folder), run_dir(spark, "page_prediction_reasons"))
 
 
+def page_auc_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure the gini tree's holdout AUC is, beside that of every single measure."""
+    run = pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_auc_interval"))
+    return pages.auc_interval(spark, run)
+
+
+def page_crawl_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of newly crawled pages has moved from the judged pages that models learn from."""
+    judged = feat.judged_pages(cur.current_pages(_pages(spark, folder), PAGE_MODEL_COLUMNS))
+    crawled = page_lines.classify_lines(_page_lines(spark, folder)).where("kind = 'good'")
+    return drift.feature_drift(judged, crawled, ["alchemy_category"], PAGE_NUMERIC, run_dir(spark, "page_crawl_drift_report"))
+
+
 def page_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_confusion_counts"))
     return pages.confusion_counts(run.scored)

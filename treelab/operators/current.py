@@ -120,6 +120,21 @@ def merge_hour_records(spark: SparkSession, deliveries: DataFrame, table_path: s
     return merge_into_table(spark, keyed_hour_records(deliveries), table_path, 1, month, current_hour_records)
 
 
+def _part_of_urlid(layout: int) -> Column:
+    return F.pmod(F.xxhash64("urlid"), F.lit(layout)).cast("string")
+
+
+def known_pages(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """What a table of merged pages holds of the urlids in batch. Only the buckets they belong to are read."""
+    buckets = current_buckets(spark, table_path)
+    layout = max(map(_layout, buckets), default=1)
+    touched = {f"{layout}.{r['part']}" for r in batch.select(_part_of_urlid(layout).alias("part")).distinct().collect()} if buckets else set()
+    paths = [path for name, path in buckets.items() if name in touched]
+    schema = batch.select(*PAGE_RECORD_COLUMNS).schema
+    known = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return known.join(batch.select("urlid").distinct(), "urlid", "left_semi").select(*PAGE_RECORD_COLUMNS)
+
+
 def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     """Merge into a table with buckets by a hash of urlid, as many as its size calls for."""
     batch = deliveries.select(*PAGE_RECORD_COLUMNS)
@@ -127,7 +142,7 @@ def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) ->
     n_rows = read_current(spark, table_path, batch.schema).count() + batch.count()
     while n_rows > layout * PAGES_PER_BUCKET:
         layout *= 2
-    return merge_into_table(spark, batch, table_path, layout, F.pmod(F.xxhash64("urlid"), F.lit(layout)).cast("string"), current_pages)
+    return merge_into_table(spark, batch, table_path, layout, _part_of_urlid(layout), current_pages)
 
 
 # The current hourly records in SQL: latest loaded_at per (station_id, trimmed dteday, hr),

@@ -8,8 +8,11 @@ running count of negatives up to and including it, the area is sum(p * (c - n /
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +103,50 @@ def binned_auc(df: DataFrame, columns: Sequence[str], label: str = "label", bins
     return auc_from_counts(counts, ["slot", "feature"])
 
 
+def cells_auc(pos: np.ndarray, neg: np.ndarray) -> np.ndarray:
+    """AUC of counts per cell, with cells in ascending order of score along the last axis; NaN without a class."""
+    pos, neg = pos.astype(float), neg.astype(float)
+    area = (pos * (neg.cumsum(-1) - neg / 2)).sum(-1)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return area / (pos.sum(-1) * neg.sum(-1))
+
+
+def auc_intervals(df: DataFrame, scores: Sequence[str], label: str = "label", resamples: int = 1000, cells: int = 2000,
+                  seed: int = 42) -> DataFrame:
+    """Exact AUC of each score column, and the range that holds 95% of its AUCs over random resamples of the rows.
+
+    One row per column: score, n_pos, n_neg, auc, low and high, the last three null if a class is absent. A
+    resample draws as many rows as there are, with replacement, and is skipped if it lacks a class. How often it draws
+    rows of equal score and label follows from their number, so resamples are drawn from counts, never from rows:
+    neighbouring scores are put into about `cells` cells of equally many rows, which a task holds at any size of df. Null scores are left out.
+    """
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in scores]))
+    counts = score_counts(df.select(rows.alias("x"), label).select("x.*", label), "value", label, ["name"])
+    cum = running_totals(counts, ["name"], "score", ["pos", "neg"])
+    area = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2.0))
+    exact = cum.groupBy("name").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+                                    F.try_divide(area, F.sum("pos") * F.sum("neg")).alias("auc"))
+    place = (F.col("cum_pos") + F.col("cum_neg") - F.col("pos") - F.col("neg")) / (F.col("n_pos") + F.col("n_neg"))
+    # exact has one row per column.
+    dealt = cum.join(F.broadcast(exact), "name").groupBy("name", F.floor(place * cells).alias("cell")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+    def spread(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("cell")
+        both = np.concatenate([group["pos"], group["neg"]])
+        rng = np.random.default_rng([seed, zlib.crc32(group["name"].iloc[0].encode())])
+        drawn = rng.multinomial(both.sum(), both / both.sum(), size=resamples)
+        found = cells_auc(drawn[:, :len(group)], drawn[:, len(group):])
+        found = found[~np.isnan(found)] - cells_auc(both[:len(group)], both[len(group):])
+        below, above = np.quantile(found, [0.025, 0.975]) if len(found) else (None, None)
+        return pd.DataFrame({"name": group["name"].iloc[:1], "below": [below], "above": [above]})
+
+    spreads = dealt.groupBy("name").applyInPandas(spread, "name string, below double, above double")
+    bounded = lambda side: F.when(F.col("auc").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("auc") + F.col(side))))
+    return exact.join(spreads, "name").select(F.col("name").alias("score"), "n_pos", "n_neg", "auc", bounded("below").alias("low"),
+                                              bounded("above").alias("high"))
+
+
 def _judged_measures_sql() -> str:
     from treelab.functions.schemas import PAGE_NUMERIC
     from treelab.operators.features import _judged_pages_sql

@@ -23,7 +23,7 @@ from treelab.functions.split import split_side
 from treelab.functions.text import is_number
 from treelab.operators.current import current_pages
 from treelab.operators.features import category_dictionary, judged_pages, onehot, zero_filled
-from treelab.operators.ranking import auc_small
+from treelab.operators.ranking import auc_intervals, auc_small
 from treelab.operators.trees import fit_order, heap_numbered, leaf_count, page_pipeline, saved_nodes, score_pages
 from treelab.plans.workspace import write_split_table, write_table
 from treelab.sources import page_lines
@@ -173,6 +173,13 @@ def auc_by_score_kind(spark: SparkSession, run: PageRun) -> DataFrame:
             .crossJoin(parts["hard"].select(F.col("auc").alias("auc_hard"))))
 
 
+def auc_interval(spark: SparkSession, run: PageRun) -> DataFrame:
+    """Holdout AUC of the tree and of every single measure, with the range random resamples of the holdout give."""
+    test = spark.read.parquet(f"{run.out_dir}/rows").where(F.col("side") == "test")
+    scored = write_table(score_pages(run.model, test).select(F.col("score").alias("tree"), *PAGE_NUMERIC, "label"), f"{run.out_dir}/scores")
+    return write_table(auc_intervals(scored, ["tree", *PAGE_NUMERIC]), f"{run.out_dir}/intervals")
+
+
 def calibration(spark: SparkSession, run: PageRun) -> DataFrame:
     """Per decile of the leaf probability over the holdout: pages, positives, their rate and the range
     of probabilities. Pages with equal probability share a decile."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from treelab.functions.text import is_valid_date
 from treelab.operators.current import (
     current_hour_records,
     current_pages,
+    known_pages,
     latest_per_key,
     merge_hour_records,
     merge_pages,
@@ -157,8 +158,7 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
         rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
         latest = current_pages(rows, ["urlid", "fetched_at"])
         distinct_rows = rows.select("urlid", "fetched_at").distinct()
-        before = (read_current(spark, f"{out_dir}/current", record_schema).select("urlid", F.col("fetched_at").alias("_seen"))
-                  .join(latest, "urlid", "left_semi"))
+        before = known_pages(spark, rows, f"{out_dir}/current").select("urlid", F.col("fetched_at").alias("_seen"))
         best = latest.select("urlid", F.col("fetched_at").alias("_best"))
         newest = F.greatest(F.col("_best"), F.coalesce(F.col("_seen"), F.col("_best")))
         older = (distinct_rows.join(best, "urlid").join(before, "urlid", "left")
@@ -174,6 +174,46 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
     return read_current(spark, f"{out_dir}/current", record_schema)
 
 
+def page_changes(crawls: DataFrame, known: DataFrame) -> DataFrame:
+    """The crawls that changed their page: urlid, fetched_at, previous_fetched_at and changed, the names of the columns
+    that differ from the crawl just before.
+
+    known has each page's last crawl before these. A page's first crawl has no previous_fetched_at and an empty list.
+    Rows equal in urlid and fetched_at are one crawl, and crawls older than the known one give no row.
+    """
+    one_each = latest_per_key(crawls, ["urlid", "fetched_at"], ["fetched_at"], PAGE_RECORD_COLUMNS)
+    rows = one_each.withColumn("_known", F.lit(False)).unionByName(known.select(*PAGE_RECORD_COLUMNS, F.lit(True).alias("_known")))
+    page = Window.partitionBy("urlid")
+    in_time = page.orderBy("fetched_at", F.col("_known").desc())
+    content = [c for c in PAGE_RECORD_COLUMNS if c not in ("urlid", "fetched_at")]
+    found = rows.withColumns({"_before": F.lag(F.struct("fetched_at", *content)).over(in_time),
+                              "_seen": F.max(F.when(F.col("_known"), F.col("fetched_at"))).over(page)})
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in content]))
+    first = F.col("_before").isNull()
+    changed = F.when(first, F.array().cast("array<string>")).otherwise(differing)
+    return (found.where(~F.col("_known") & (F.col("_seen").isNull() | (F.col("fetched_at") > F.col("_seen"))))
+            .select("urlid", "fetched_at", F.col("_before")["fetched_at"].alias("previous_fetched_at"), changed.alias("changed"))
+            .where(F.col("previous_fetched_at").isNull() | (F.size("changed") > 0)))
+
+
+def follow_page_changes(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream page crawls in the order of fetched_at and report those that changed their page, in <out>/changes.
+
+    The last crawl of each page is kept in the table <out>/current. A batch's changes are written before it is merged
+    there, and are written once, so a restart at any point repeats and loses none."""
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
+        write_epoch(page_changes(rows, known_pages(spark, rows, f"{out_dir}/current")), f"{out_dir}/changes", epoch_id)
+        merge_pages(spark, rows, f"{out_dir}/current")
+        rows.unpersist()
+
+    run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
+    fetched = schema["fetched_at"].dataType
+    changes = T.StructType([T.StructField("urlid", schema["urlid"].dataType), T.StructField("fetched_at", fetched),
+                            T.StructField("previous_fetched_at", fetched), T.StructField("changed", T.ArrayType(T.StringType()))])
+    return read_epochs(spark, f"{out_dir}/changes", changes)
+
+
 def score_pages_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model_dir: str,
                        out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream page deliveries and score each with a saved page model (loaded once), keeping
