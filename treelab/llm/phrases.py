@@ -26,6 +26,7 @@ from treelab.plans.workspace import run_dir, write_table
 LONGEST = 4
 THRESHOLD = 30
 SHARDS = 2
+RANKED_PARTS = 64
 TOP = 2000
 SCALE = 2_000_000
 COVERED = 80  # percent of a phrase's occurrences that lie in one longer phrase
@@ -212,7 +213,10 @@ def collocations(docs: DataFrame, threshold: int = THRESHOLD, top: int = TOP, co
     cuts = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"])
     score = F.expr(f"cast({SCALE} * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + r) as bigint)")
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # A language's best phrases are among the best of its parts, so no task ranks all phrases of a large language.
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    ranked = scored.select("lang", "phrase", "a", "cut.*")
+    for group in (("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))), ("lang",)):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("length = 0").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
