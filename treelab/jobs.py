@@ -21,7 +21,7 @@ from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
 from treelab.operators import drift, greedy, ranking, stats, validate
-from treelab.plans import demand, model_choice, pages, pruning
+from treelab.plans import demand, model_choice, page_words, pages, pruning, recent_demand
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
 from treelab.sources.files import read_lines
@@ -55,6 +55,16 @@ def demand_tree_header_read(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_tree_header_read(spark, _hours(spark, folder), run_dir(spark, "demand_tree_header_read")).scored
 
 
+def demand_tree_recent_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current hourly record scored by the demand tree that also sees the station's recent demand."""
+    return recent_demand.recent_history_tree(spark, _hours(spark, folder), run_dir(spark, "demand_tree_recent_history"))
+
+
+def page_word_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Current pages not yet judged, scored by the words of their title and body."""
+    return page_words.score_unjudged(spark, _pages(spark, folder), run_dir(spark, "page_word_scoring"))
+
+
 def demand_tree_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Scored holdout of the all-continuous demand tree on parsed export lines."""
     return demand.demand_tree_from_lines(spark, _hour_lines(spark, folder), run_dir(spark, "demand_tree_from_lines")).scored

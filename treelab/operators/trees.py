@@ -7,6 +7,8 @@ Trees are pyspark.ml's: histogram-based, distributed over the training rows, wit
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorIndexer
@@ -19,8 +21,8 @@ from treelab.functions.schemas import HOUR_FEATURES, HOUR_LABEL, PAGE_NUMERIC
 
 
 def demand_pipeline(max_categories: int | None = 24, max_depth: int = 10, max_bins: int = 100,
-                    seed: int = 42) -> Pipeline:
-    """Assembler, optional category indexer, variance regression tree on cnt.
+                    seed: int = 42, features: Sequence[str] = HOUR_FEATURES) -> Pipeline:
+    """Assembler of the features, optional category indexer, variance regression tree on cnt.
 
     With max_categories set, a feature with at most that many distinct train values becomes
     categorical; values are indexed with 0.0 first, then ascending. Values unseen in train
@@ -29,11 +31,11 @@ def demand_pipeline(max_categories: int | None = 24, max_depth: int = 10, max_bi
     """
     stages = []
     if max_categories:
-        stages.append(VectorAssembler(inputCols=HOUR_FEATURES, outputCol="raw_features"))
+        stages.append(VectorAssembler(inputCols=list(features), outputCol="raw_features"))
         stages.append(VectorIndexer(inputCol="raw_features", outputCol="features",
                                     maxCategories=max_categories, handleInvalid="keep"))
     else:
-        stages.append(VectorAssembler(inputCols=HOUR_FEATURES, outputCol="features"))
+        stages.append(VectorAssembler(inputCols=list(features), outputCol="features"))
     stages.append(DecisionTreeRegressor(featuresCol="features", labelCol=HOUR_LABEL, impurity="variance",
                                         maxDepth=max_depth, maxBins=max_bins, seed=seed))
     return Pipeline(stages=stages)

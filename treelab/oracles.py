@@ -12,6 +12,7 @@ from treelab.operators.features import CATEGORY_DICTIONARY_SQL, CATEGORY_LABEL_R
 from treelab.operators.ranking import FEATURE_AUC_SQL, ROC_CURVE_SQL
 from treelab.operators.validate import HOUR_VIOLATIONS_SQL, PAGE_VIOLATIONS_SQL
 from treelab.plans.demand import CATEGORY_MAPS_SQL, DAILY_DEMAND_SQL, LABEL_MEANS_SQL, PROFILE_BASELINE_SQL
+from treelab.plans.page_words import WORD_SCORES_SQL
 from treelab.sources.hour_lines import DROP_HEADER_LINES_SQL, HOUR_LINES_FILE_SUMMARY_SQL, INGEST_HOUR_LINES_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -34,4 +35,5 @@ ORACLE_SQL: dict[str, str] = {
     "hour_lines_file_summary": HOUR_LINES_FILE_SUMMARY_SQL,
     "hour_slot_category_maps": CATEGORY_MAPS_SQL,
     "validate_page_records": PAGE_VIOLATIONS_SQL,
+    "page_word_scoring": WORD_SCORES_SQL,
 }

@@ -7,6 +7,7 @@ the scored table and one metrics row. Only the fitted tree reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -65,9 +66,9 @@ def with_side(rows: DataFrame, key: list[str], seed: int = 42) -> DataFrame:
 
 
 def fit_demand(train: DataFrame, max_categories: int | None, max_depth: int = 10, max_bins: int = 100,
-               seed: int = 42) -> PipelineModel:
-    columns = [*HOUR_FEATURES, HOUR_LABEL]
-    return demand_pipeline(max_categories, max_depth, max_bins, seed).fit(fit_order(train, columns, columns))
+               seed: int = 42, features: Sequence[str] = HOUR_FEATURES) -> PipelineModel:
+    columns = [*features, HOUR_LABEL]
+    return demand_pipeline(max_categories, max_depth, max_bins, seed, features).fit(fit_order(train, columns, columns))
 
 
 def _output(scored: DataFrame, keep: list[str]) -> DataFrame:
