@@ -21,7 +21,7 @@ from treelab.functions.split import split_rows, split_side
 from treelab.operators import current as cur
 from treelab.operators import features as feat
 from treelab.operators import drift, greedy, ranking, stats, validate
-from treelab.plans import demand, model_choice, page_words, pages, pruning, recent_demand
+from treelab.plans import demand, model_choice, page_words, pages, pruning, recent_demand, station_models
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
 from treelab.sources.files import read_lines
@@ -137,6 +137,11 @@ def demand_tree_holdout_by_station(spark: SparkSession, folder: str) -> DataFram
     return demand.error_by_station(spark.read.parquet(f"{run.out_dir}/rows"), run.scored)
 
 
+def demand_station_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station of a city, whether its own demand tree or the shared one predicts better; the better one is saved."""
+    return station_models.station_models(spark, read_table(spark, folder, "city_hours"), run_dir(spark, "demand_station_models"))
+
+
 def page_tree_gini_header_read(spark: SparkSession, folder: str) -> DataFrame:
     return pages.gini_header_read(spark, _pages(spark, folder), run_dir(spark, "page_tree_gini_header_read")).scored
 
