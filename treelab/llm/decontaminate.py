@@ -4,7 +4,7 @@ Patterns are windows of consecutive benchmark words. The search reads a document
 frame as long as the pattern. The last two words of the frame form a block. A shift table
 says how far the frame may jump when that block ends no pattern; blocks that occur in no
 pattern allow the longest jump. Where the shift is zero, the patterns that end in this block
-are looked up by their first block and compared word by word.
+are looked up by their first block too, and compared with the text.
 
 Patterns of one length share a set of tables, so a short benchmark item never shortens the
 jumps of the long ones. Documents are only mapped, never shuffled. Benchmark items travel to
@@ -13,9 +13,12 @@ the tasks in parts of a fixed size, and each part is one more pass over the same
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,48 +39,73 @@ def folded_words(text: str | None) -> list[bytes]:
 
 
 class Matcher:
-    """Wu-Manber tables for patterns that all have the same number of words."""
-
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[int]]):
-        self.length = len(next(iter(patterns)))
-        self.block = min(2, self.length)
-        self.longest = self.length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ends: dict[tuple[bytes, ...], dict] = defaultdict(lambda: defaultdict(list))
-        for pattern, items in patterns.items():
-            for end in range(self.block, self.length + 1):
-                block = pattern[end - self.block:end]
-                jump = self.length - end
-                if jump < self.shift.get(block, self.longest):
-                    self.shift[block] = jump
-            self.ends[pattern[-self.block:]][pattern[:self.block]].append((pattern, items))
+    """Wu-Manber tables for patterns that all have the same number of words.
+
+    Both tables are addressed by hashes, so they are flat arrays. Blocks that share a place in the shift table take the
+    shorter jump. Patterns are kept as places in the folded benchmark text, where occurrences are confirmed: about 40 bytes a word in all.
+    """
+
+    def __init__(self, length: int, items: Iterable[tuple[int, list[bytes]]]):
+        """items: (owner, words), each with at least `length` words; its patterns are the windows of that many."""
+        self.length, self.block = length, min(2, length)
+        longest = min(length - self.block + 1, 255)
+        text, blocks, jumps = bytearray(), array("q"), array("B")
+        begins, ends, keys, owners = array("q"), array("q"), array("q"), array("i")
+        for owner, words in items:
+            starts = [len(text), *(len(text) + k for k in accumulate(len(w) + 1 for w in words))]
+            text += b" ".join(words) + b" "
+            for end in range(self.block, len(words) + 1):
+                blocks.append(hash(tuple(words[end - self.block:end])))
+                jumps.append(min(max(length - end, 0), longest))
+            for start in range(len(words) - length + 1):
+                begins.append(starts[start])
+                ends.append(starts[start + length] - 1)
+                keys.append(self._key(words, start))
+                owners.append(owner)
+        self.text = bytes(text)
+        places = 1 << max(8 * len(blocks), 256).bit_length()
+        shift = np.full(places, longest, np.uint8)
+        np.minimum.at(shift, np.frombuffer(blocks, np.int64) & (places - 1), np.frombuffer(jumps, np.uint8))
+        self.shift, self.last_place = shift.tobytes(), places - 1
+        buckets = 1 << max(len(keys), 256).bit_length()
+        bucket = np.frombuffer(keys, np.int64) & (buckets - 1)
+        order = np.argsort(bucket, kind="stable")
+        self.last_bucket = buckets - 1
+        # Read through memoryviews, single values come much faster than from arrays.
+        self.bounds = memoryview(np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets)))).astype(np.int32))
+        self.begins, self.ends, self.owners = (memoryview(np.frombuffer(a, a.typecode)[order]) for a in (begins, ends, owners))
+
+    def _key(self, words: list[bytes], start: int) -> int:
+        """Hash of the last and the first block of a frame."""
+        end = start + self.length
+        return hash((*words[end - self.block:end], *words[start:start + self.block]))
 
     def search(self, words: list[bytes]) -> Iterator[tuple[int, set[int]]]:
-        """Start and items of each place where a pattern occurs."""
-        length, block, longest, shift, ends = self.length, self.block, self.longest, self.shift.get, self.ends
+        """Start and owners of each place where a pattern occurs."""
+        length, two, shift, last_place, bounds = self.length, self.block == 2, self.shift, self.last_place, self.bounds
         end, n = length, len(words)
         while end <= n:
-            last = (words[end - 2], words[end - 1]) if block == 2 else (words[end - 1],)
-            jump = shift(last, longest)
+            jump = shift[hash((words[end - 2], words[end - 1]) if two else (words[end - 1],)) & last_place]
             if jump:
                 end += jump
                 continue
             start = end - length
-            for pattern, items in ends[last].get(tuple(words[start:start + block]), ()):
-                if tuple(words[start:end]) == pattern:
-                    yield start, items
+            bucket = self._key(words, start) & self.last_bucket
+            first, after = bounds[bucket], bounds[bucket + 1]
+            if first < after:
+                frame = b" ".join(words[start:end])
+                found = {self.owners[k] for k in range(first, after) if self.text[self.begins[k]:self.ends[k]] == frame}
+                if found:
+                    yield start, found
             end += 1
 
 
 def build_matchers(texts: list[str], window: int = WINDOW_WORDS) -> list[Matcher]:
-    """One matcher per pattern length; patterns point to positions in texts."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
+    """One matcher per pattern length; owners are positions in texts."""
+    by_length: dict[int, list[int]] = defaultdict(list)
     for k, text in enumerate(texts):
-        words = folded_words(text)
-        size = min(window, len(words))
-        for start in range(len(words) - size + 1 if size else 0):
-            by_length[size][tuple(words[start:start + size])].add(k)
-    return [Matcher(patterns) for _, patterns in sorted(by_length.items())]
+        by_length[min(window, len(folded_words(text)))].append(k)
+    return [Matcher(length, ((k, folded_words(texts[k])) for k in owners)) for length, owners in sorted(by_length.items()) if length]
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
