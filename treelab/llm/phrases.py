@@ -5,7 +5,7 @@ joins in at the next shard once both its parts, the phrase without its last word
 first, have reached the threshold, and is counted until it has met every shard once. Lengths are thus
 counted side by side, and phrases with a rare part are never counted at all.
 
-Scans know phrases by 64-bit hashes. The parts that have reached the threshold are passed to them as bitmaps,
+Texts are split into words once. Scans read the words' 32-bit hashes and know phrases by 64-bit ones. The parts that have reached the threshold are passed to them as bitmaps,
 which may let in a phrase too early or keep it too long, but never miss one. So no frequent phrase is
 lost, and the phrases found are then counted exactly, by their words.
 """
@@ -39,22 +39,26 @@ BITS_EACH, MOST_BITS, BUCKET_BITS = 16, 1 << 29, 1 << 15
 FOLD = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, made when first asked for; it starts anew after half a million words."""
+#: The code of a full stop, which no word has.
+STOP = 0
+
+
+class WordCodes(dict):
+    """32-bit hashes by word, made when first asked for; it starts anew after half a million words."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[word] = code = hash_word(word)
+        self[word] = code = STOP if word == b"." else (int(hash_word(word)) & 0xFFFFFFFF) or 1
         return code
 
 
-_HASHES = WordHashes()
+_CODES = WordCodes()
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
     """Texts end to end, about a million words at a time: the languages, the language number of each
-    word, the words, and their hashes. A full stop stands for every end of a piece or text."""
+    word, the words, and their codes. A full stop stands for every end of a piece or text."""
     for batch in batches:
         languages, codes = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True) if len(batch) else ([], [])
         words, owner, lengths = [], [], []
@@ -65,21 +69,34 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.
             owner.append(codes[k])
             lengths.append(len(found))
             if len(words) >= WORDS_AT_ONCE or k == len(batch) - 1:
-                yield list(languages), np.repeat(owner, lengths), words, np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+                yield list(languages), np.repeat(owner, lengths), words, np.fromiter(map(_CODES.__getitem__, words), np.uint32, len(words))
                 words, owner, lengths = [], [], []
 
 
+def _encode(shards: int):
+    """Deal texts into shards, as the codes of about a million words of one language a row."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in range(shards):
+                for languages, owner, _, codes in _streams([batch.take(pa.array(range(shard, batch.num_rows, shards), pa.int64()))]):
+                    rows = [codes[owner == k].tobytes() for k in range(len(languages))]
+                    yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(rows, pa.binary()),
+                                                      pa.array([shard] * len(rows), pa.int32())], ["lang", "codes", "shard"])
+    return encode
+
+
 def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(languages: list[str], owner: np.ndarray, hashes: np.ndarray, known: np.ndarray,
+def _phrases(languages: list[str], owner: np.ndarray, codes: np.ndarray, known: np.ndarray,
              longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length: where phrases start whose two parts are both known, their hashes, the hashes
     of both parts (of single words, their own), and which of the phrases are known themselves."""
     seeds = np.array([hash_word(b"language " + x.encode("utf-8", "surrogatepass")) for x in languages], np.uint64)
-    places = np.flatnonzero(hashes != hash_word(b"."))
+    places = np.flatnonzero(codes != STOP)
+    hashes = codes.astype(np.uint64)
     keys = _mix64(seeds[owner[places]] * _ODD + hashes[places])
     first = last = keys
     for length in range(1, longest + 1):
@@ -96,8 +113,9 @@ def _scan(shared, words_too: bool, longest: int):
     for less than a cycle."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, fresh = shared.value
-        for languages, owner, _, hashes in _streams(batches):
-            for length, _, keys, (first, last), _ in _phrases(languages, owner, hashes, known, longest):
+        for language, row in ((x, y) for batch in batches for x, y in zip(*batch.columns, strict=True)):
+            codes = np.frombuffer(row.as_buffer(), np.uint32)
+            for length, _, keys, (first, last), _ in _phrases([language.as_py()], np.zeros(len(codes), np.int8), codes, known, longest):
                 if length > 1:
                     keys = keys[_holds(fresh, first) | _holds(fresh, last)]
                 elif not words_too:
@@ -111,9 +129,9 @@ def _scan(shared, words_too: bool, longest: int):
 def _count_exactly(shared, longest: int):
     """Count phrases in the bitmap by their words. All words of a language are counted as length 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for languages, owner, words, hashes in _streams(batches):
+        for languages, owner, words, codes in _streams(batches):
             rows = []
-            for length, places, keys, _, passed in _phrases(languages, owner, hashes, shared.value, longest):
+            for length, places, keys, _, passed in _phrases(languages, owner, codes, shared.value, longest):
                 if length == 1:
                     totals = np.bincount(owner[places], minlength=len(languages))
                     rows += [(language, "", 0, int(n)) for language, n in zip(languages, totals, strict=True) if n]
@@ -147,17 +165,17 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int =
     """(lang, phrase, length, n): every phrase of 1 to longest words that occurs at least threshold
     times in its language, overlaps included, and each language's number of words as length 0.
 
-    docs: lang and text. Phrases don't cross any of . , ; : ! ? or a line end. Words are told apart by spaces and
+    docs: lang and text, read twice. Phrases don't cross any of . , ; : ! ? or a line end. Words are told apart by spaces and
     tabs, with A to Z in lower case, and joined by one space. A null language is called und, a null text has no
     words, and repeated rows count as often as they occur.
     """
     spark = docs.sparkSession
     context = spark.sparkContext
     folder = run_dir(spark, "phrases")
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), as_text(F.col("text").cast("string")).alias("text"),
-                        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-    texts.write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), as_text(F.col("text").cast("string")).alias("text"))
+    encoded = "lang string, codes binary, shard int"
+    texts.mapInArrow(_encode(shards), encoded).write.partitionBy("shard").parquet(f"{folder}/codes")
+    dealt = spark.read.schema(encoded).parquet(f"{folder}/codes")
 
     state = spark.createDataFrame([], "key bigint, length int, n bigint, start int, reached int")
     step = 0
@@ -167,7 +185,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int =
         if step >= shards and not fresh.any():
             break
         shared = context.broadcast((known, fresh))
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
+        found = dealt.where(F.col("shard") == step % shards).select("lang", "codes").mapInArrow(
             _scan(shared, step < shards, longest), "key bigint, length int, n bigint")
         merged = state.unionByName(found.withColumns({"start": F.lit(step), "reached": F.lit(None).cast("int")})).groupBy("key", "length").agg(
             F.sum("n").alias("n"), F.min("start").alias("start"), F.min("reached").alias("reached"))
@@ -179,7 +197,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int =
         step += 1
 
     shared = context.broadcast(key_bitmaps(state.where(F.col("n") >= threshold), F.lit(False))[0])
-    counts = texts.select("lang", "text").mapInArrow(_count_exactly(shared, longest), "lang string, phrase string, length int, n bigint")
+    counts = texts.mapInArrow(_count_exactly(shared, longest), "lang string, phrase string, length int, n bigint")
     counts = counts.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("length") == 0))
     counts = write_table(counts, f"{folder}/phrases")
     shared.destroy()
