@@ -116,3 +116,19 @@ def test_pages_are_dealt_into_more_buckets_as_their_table_grows(spark, odd_dir,
     whole = current_pages(site)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
     assert read_current(spark, f"{scratch_dir}/none", site.schema).count() == 0
+
+
+def test_added_pages_replace_older_ones(spark, odd_dir, scratch_dir, monkeypatch):
+    site = spark.read.parquet(f"{odd_dir}/site_pages.parquet")
+    table = f"{scratch_dir}/pages"
+    # Every page is fetched again three times, which is made up for the test, so replaced rows soon outnumber the others.
+    crawls = [site.withColumn("fetched_at", F.col("fetched_at") + F.make_dt_interval(F.lit(1000 * k))) for k in (0, 2, 1, 3, 4)]
+    parts = []
+    for k, delivery in enumerate(crawls):
+        monkeypatch.setattr(current, "LOOKED_UP_ROWS", 0 if k % 2 else 1_000_000)
+        current.add_pages(spark, delivery, table)
+        current.add_pages(spark, delivery, table)
+        whole, found = current_pages(crawls[1 if k == 2 else k]), read_current(spark, table, site.schema)
+        assert found.exceptAll(whole).count() == 0 and whole.exceptAll(found).count() == 0
+        parts.append(current.added_parts(spark, table))
+    assert set(parts[0]) < set(parts[1]) and not set(parts[0]) & set(parts[-1])

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from treelab.functions.schemas import HOUR_RECORD_COLUMNS, PAGE_RECORD_COLUMNS
 from treelab.functions.text import is_valid_date
@@ -85,6 +85,13 @@ def current_buckets(spark: SparkSession, table_path: str) -> dict[str, str]:
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """All rows of a merged table; none, if nothing was merged into it yet."""
+    parts = added_parts(spark, table_path)
+    if parts:
+        rows = spark.read.schema(StructType([*schema.fields, StructField("replaces", schema["fetched_at"].dataType)])).parquet(*parts)
+        replaced = rows.where(F.col("replaces").isNotNull()).select("urlid", F.col("replaces").alias("fetched_at"))
+        if replaced.count() <= LOOKED_UP_ROWS:
+            replaced = F.broadcast(replaced)
+        return rows.join(replaced, ["urlid", "fetched_at"], "left_anti").select(*schema.names)
     now = current_buckets(spark, table_path)
     return spark.read.schema(schema).parquet(*now.values()) if now else spark.createDataFrame([], schema)
 
@@ -124,17 +131,6 @@ def _part_of_urlid(layout: int) -> Column:
     return F.pmod(F.xxhash64("urlid"), F.lit(layout)).cast("string")
 
 
-def known_pages(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """What a table of merged pages holds of the urlids in batch. Only the buckets they belong to are read."""
-    buckets = current_buckets(spark, table_path)
-    layout = max(map(_layout, buckets), default=1)
-    touched = {f"{layout}.{r['part']}" for r in batch.select(_part_of_urlid(layout).alias("part")).distinct().collect()} if buckets else set()
-    paths = [path for name, path in buckets.items() if name in touched]
-    schema = batch.select(*PAGE_RECORD_COLUMNS).schema
-    known = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return known.join(batch.select("urlid").distinct(), "urlid", "left_semi").select(*PAGE_RECORD_COLUMNS)
-
-
 def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     """Merge into a table with buckets by a hash of urlid, as many as its size calls for."""
     batch = deliveries.select(*PAGE_RECORD_COLUMNS)
@@ -145,6 +141,51 @@ def merge_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) ->
     return merge_into_table(spark, batch, table_path, layout, _part_of_urlid(layout), current_pages)
 
 
+ADDED_PREFIX = "added="
+#: Replaced rows that readers look up in memory. More of them are joined like any table.
+LOOKED_UP_ROWS = 1_000_000
+
+
+def added_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders that make up a table written by add_pages: the finished ones since it was last written as a whole."""
+    done = [name for name in list_children(spark, table_path)
+            if name.startswith(ADDED_PREFIX) and path_exists(spark, f"{table_path}/{name}/_SUCCESS")]
+    newest = max((name.partition(".")[0] for name in done), default="")
+    return [f"{table_path}/{name}" for name in done if name.partition(".")[0] == newest]
+
+
+def last_fetched(deliveries: DataFrame, table_path: str) -> DataFrame:
+    """(urlid, seen): when the crawl that a table written by add_pages holds of each page was fetched."""
+    parts = added_parts(deliveries.sparkSession, table_path)
+    keys = deliveries.select("urlid", "fetched_at")
+    stored = deliveries.sparkSession.read.schema(keys.schema).parquet(*parts) if parts else keys.where(F.lit(False))
+    return stored.groupBy("urlid").agg(F.max("fetched_at").alias("seen"))
+
+
+def add_pages(spark: SparkSession, deliveries: DataFrame, table_path: str) -> None:
+    """Merge into a table that takes many small deliveries, such as a stream's.
+
+    Only crawls newer than their page's current one are written, each with the time of the crawl it replaces, which
+    readers then leave out. Nothing else is rewritten until more than half of the stored rows are replaced ones. So
+    what is written grows with the deliveries, not with their number times the table. Merging deliveries twice, or
+    going on after a merge that stopped halfway, gives the same table.
+    """
+    rows = deliveries.select(*PAGE_RECORD_COLUMNS)
+    names = [name.removeprefix(ADDED_PREFIX) for name in list_children(spark, table_path) if name.startswith(ADDED_PREFIX)]
+    whole, number = map(int, max(names, default="000000.000000").split("."))
+    parts = added_parts(spark, table_path)
+    if parts:
+        stored = spark.read.parquet(*parts).agg(F.count("*").alias("n"), F.count("replaces").alias("replaced")).first()
+        if 2 * stored["replaced"] > stored["n"]:
+            whole, number = whole + 1, 0
+            now = read_current(spark, table_path, rows.schema)
+            now = now.withColumn("replaces", F.lit(None).cast(rows.schema["fetched_at"].dataType))
+            now.write.parquet(f"{table_path}/{ADDED_PREFIX}{whole:06d}.{number:06d}")
+    seen = last_fetched(rows, table_path).withColumnRenamed("seen", "replaces")
+    new = current_pages(rows).join(seen, "urlid", "left").where(F.col("replaces").isNull() | (F.col("fetched_at") > F.col("replaces")))
+    new.write.parquet(f"{table_path}/{ADDED_PREFIX}{whole:06d}.{number + 1:06d}")
+
+
 # The current hourly records in SQL: latest loaded_at per (station_id, trimmed dteday, hr),
 # ties by greater instant, rows without an hour left out.
 CURRENT_HOUR_RECORDS_SQL = """

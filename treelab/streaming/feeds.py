@@ -28,12 +28,12 @@ from treelab.functions.schemas import (
 )
 from treelab.functions.text import is_valid_date
 from treelab.operators.current import (
+    add_pages,
     current_hour_records,
     current_pages,
-    known_pages,
+    last_fetched,
     latest_per_key,
     merge_hour_records,
-    merge_pages,
     read_current,
 )
 from treelab.operators.features import zero_filled
@@ -42,6 +42,7 @@ from treelab.sources import hour_lines
 from treelab.streaming.epochs import read_epochs, write_epoch
 
 LATE_AFTER_HOURS = 48
+PAGE_TEXTS = ["url", "boilerplate", "alchemy_category"]
 
 
 def run_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,
@@ -155,25 +156,24 @@ def ingest_pages_dedup(spark: SparkSession, source_dir: str, schema: T.StructTyp
     record_schema = _records_schema(schema, PAGE_RECORD_COLUMNS)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
-        latest = current_pages(rows, ["urlid", "fetched_at"])
-        distinct_rows = rows.select("urlid", "fetched_at").distinct()
-        before = known_pages(spark, rows, f"{out_dir}/current").select("urlid", F.col("fetched_at").alias("_seen"))
-        best = latest.select("urlid", F.col("fetched_at").alias("_best"))
-        newest = F.greatest(F.col("_best"), F.coalesce(F.col("_seen"), F.col("_best")))
-        older = (distinct_rows.join(best, "urlid").join(before, "urlid", "left")
-                 .where((F.col("fetched_at") < newest) | (F.col("fetched_at") == F.col("_seen"))).count())
-        n_rows, n_distinct = rows.count(), distinct_rows.count()
-        counts = spark.createDataFrame([(epoch_id, n_rows, n_rows - n_distinct, older)],
-                                       "epoch bigint, n_rows bigint, n_repeats bigint, n_older bigint")
-        write_epoch(counts, f"{out_dir}/counts", epoch_id)
-        merge_pages(spark, rows, f"{out_dir}/current")
-        rows.unpersist()
+        by_page = batch.groupBy("urlid").agg(F.count("*").alias("n"), F.count_distinct("fetched_at").alias("n_distinct"),
+                                             F.max("fetched_at").alias("newest"))
+        written = F.col("seen").isNull() | (F.col("newest") > F.col("seen"))
+        counts = by_page.join(last_fetched(batch, f"{out_dir}/current"), "urlid", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.col("n") - F.col("n_distinct")), F.lit(0)).alias("n_repeats"),
+            F.coalesce(F.sum(F.col("n_distinct") - written.cast("bigint")), F.lit(0)).alias("n_older"))
+        write_epoch(counts.select(F.lit(epoch_id).cast("bigint").alias("epoch"), "*"), f"{out_dir}/counts", epoch_id)
+        add_pages(spark, batch, f"{out_dir}/current")
 
     run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     return read_current(spark, f"{out_dir}/current", record_schema)
 
 
+def with_text_digests(crawls: DataFrame) -> DataFrame:
+    """Page records with every text replaced by its SHA-256 digest, which is equal just where the text is."""
+    return crawls.select(*[F.sha2(c, 256).alias(c) if c in PAGE_TEXTS else c for c in PAGE_RECORD_COLUMNS])
+
+
 def page_changes(crawls: DataFrame, known: DataFrame) -> DataFrame:
     """The crawls that changed their page: urlid, fetched_at, previous_fetched_at and changed, the names of the columns
     that differ from the crawl just before.
@@ -201,11 +201,14 @@ def follow_page_changes(spark: SparkSession, source_dir: str, schema: T.StructTy
 
     The last crawl of each page is kept in the table <out>/current. A batch's changes are written before it is merged
     there, and are written once, so a restart at any point repeats and loses none."""
+    record_schema = _records_schema(schema, PAGE_RECORD_COLUMNS)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*PAGE_RECORD_COLUMNS).persist()
-        write_epoch(page_changes(rows, known_pages(spark, rows, f"{out_dir}/current")), f"{out_dir}/changes", epoch_id)
-        merge_pages(spark, rows, f"{out_dir}/current")
-        rows.unpersist()
+        # Long texts are only moved to be stored; crawls are compared by digests.
+        current = with_text_digests(read_current(spark, f"{out_dir}/current", record_schema))
+        known = current.join(batch.select("urlid").distinct(), "urlid")
+        write_epoch(page_changes(with_text_digests(batch), known), f"{out_dir}/changes", epoch_id)
+        add_pages(spark, batch, f"{out_dir}/current")
 
     run_stream(spark, source_dir, schema, f"{out_dir}/checkpoint", handle, files_per_batch)
     fetched = schema["fetched_at"].dataType
