@@ -37,6 +37,15 @@ def test_page_stream_keeps_its_table_and_counts_what_it_drops(spark, odd_dir, sc
     assert spark.read.parquet(f"{out}/counts/*").count() == len(counts)
 
 
+def test_page_stream_stores_a_crawl_once(spark, odd_dir, scratch_dir):
+    site = spark.read.parquet(f"{odd_dir}/site_pages.parquet")
+    _land(site, "fetched_at", f"{scratch_dir}/landing", 6)
+    out = f"{scratch_dir}/out"
+    ingest_pages_dedup(spark, f"{scratch_dir}/landing", site.schema, out)
+    stored = spark.read.option("recursiveFileLookup", True).schema(site.schema).parquet(f"{out}/current")
+    assert stored.count() == stored.select("urlid", "fetched_at").distinct().count()
+
+
 def test_hour_stream_merges_on_time_rows_only(spark, odd_dir, scratch_dir):
     hours = spark.read.parquet(f"{odd_dir}/bike_hours.parquet")
     _land(hours, "loaded_at", f"{scratch_dir}/landing")
@@ -72,3 +81,5 @@ def test_page_changes_equal_a_walk_over_all_crawls(spark, odd_dir, scratch_dir):
         last[r["urlid"]] = r
     assert found == want and sorted(c for (u, _), (_, c) in found.items() if u == -1) == [[], ["boilerplate"], ["url", "label"]]
     assert run().count() == len(want)
+    stored = spark.read.option("recursiveFileLookup", True).schema(crawls.schema).parquet(f"{scratch_dir}/out/current")
+    assert stored.count() == stored.select("urlid", "fetched_at").distinct().count()
