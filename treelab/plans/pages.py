@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -143,14 +143,19 @@ def param_sweep(spark: SparkSession, site_pages: DataFrame, out_dir: str, impuri
     """Holdout AUC (ranked by leaf positive count) for every impurity, depth and bin count."""
     rows = page_model_rows(current_pages(site_pages, PAGE_MODEL_COLUMNS), ["urlid"])
     train, test = write_split_table(rows.withColumn("side", split_side(seed, ["urlid"])), f"{out_dir}/rows")
-    # Twelve trees are fitted on the same halves, so they are cached once.
-    train, test = train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
+    # All trees see the same features of the same rows in the same order, so these are made once.
+    columns = ["alchemy_category", *PAGE_NUMERIC, "label"]
+    ordered = fit_order(train, columns, columns)
+    features = Pipeline(stages=page_pipeline().getStages()[:-1]).fit(ordered)
+    train = features.transform(ordered).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    test = features.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     n_train, n_test = train.count(), test.count()
     out = []
     for impurity in impurities:
         for max_depth in depths:
             for max_bins in bins:
-                model = fit_pages(train, impurity, max_depth, max_bins, seed)
+                tree = page_pipeline(impurity, max_depth, max_bins, seed).getStages()[-1].fit(train)
+                model = PipelineModel(stages=[tree])
                 area = auc_small(score_pages(model, test), "score").first()["auc"]
                 out.append((impurity, max_depth, max_bins, n_train, n_test, leaf_count(model), area))
     train.unpersist()
