@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from treelab.plans import pages
+from treelab.plans.workspace import absolute_path
 from treelab.sources import page_lines
-from treelab.sources.quoted_records import join_quoted_lines
+from treelab.sources.files import read_blocks, read_lines
+from treelab.sources.quoted_records import join_quoted_lines, quoted_records
 
 
 def _split_records(text_lines):
@@ -72,3 +75,29 @@ def test_reasons_follow_the_path():
     for leaf, feature, effect in pages.leaf_reasons(nodes, ["a", "b"]):
         found.setdefault(leaf, {})[feature] = round(effect, 9)
     assert found == {0: {"base": 0.5, "a": -0.5}, 1: {"base": 0.5, "a": 0.5}, 2: {"base": 0.5, "a": 0.3, "b": -0.8}, 3: {"base": 0.5, "a": 0.3, "b": 0.2}}
+
+
+def test_records_are_cut_out_of_blocks_of_files(spark, scratch_dir):
+    """Text made up for the test, in files that are read in several parts, by way of their blocks and of their lines."""
+    rng = random.Random(3)
+    texts = {f"{k} a+b.tsv": "\n".join("".join(rng.choices(['"', "a", "\t", "é", '""', "\r"], [1, 5, 1, 1, 1, 1], k=rng.randrange(9))) for _ in range(30_000)) for k in range(3)}
+    texts["deep/one.tsv"] = '"' + "never closed\n" * 20_000
+    texts["end.tsv"] = '"a\nb"\nlast'
+    folder = absolute_path(spark, scratch_dir)
+    for name, text in texts.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        blocks = read_blocks(spark, scratch_dir)
+        assert len(texts) < blocks.count() < 100
+        found = sorted(tuple(r) for r in quoted_records(blocks).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == sorted(tuple(r) for r in join_quoted_lines(read_lines(spark, scratch_dir)).collect())
+    joined = {}
+    for name, _, line in found:
+        joined[name] = joined.get(name, "") + line + "\n"
+    assert joined == {name: text.removesuffix("\n") + "\n" for name, text in texts.items()}

@@ -24,7 +24,8 @@ from treelab.operators import drift, greedy, ranking, stats, validate
 from treelab.plans import demand, model_choice, page_words, pages, pruning, recent_demand, station_models
 from treelab.plans.workspace import run_dir, write_table
 from treelab.sources import hour_lines, page_lines
-from treelab.sources.files import read_lines
+from treelab.sources.files import read_blocks, read_lines
+from treelab.sources.quoted_records import quoted_records
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -236,7 +237,7 @@ def ingest_hour_files(spark: SparkSession, path: str) -> DataFrame:
 
 def page_records_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed pages of the crawl files under the folder path, whose quoted text may run over many lines."""
-    records = page_lines.read_records(read_lines(spark, path)).select("file", *page_lines.PAGE_LINE_COLUMNS)
+    records = page_lines.typed_records(quoted_records(read_blocks(spark, path))).select("file", *page_lines.PAGE_LINE_COLUMNS)
     return write_table(records, f"{run_dir(spark, 'page_records_from_files')}/typed")
 
 

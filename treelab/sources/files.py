@@ -8,12 +8,26 @@ names replace the header's. Types are never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treelab.plans.workspace import absolute_path, run_dir, write_table
 
+#: Size that blocks of neighbouring lines have on average.
+BLOCK_BYTES = 1 << 16
+
+
+def _relative(spark: SparkSession, file_path: str, folder: str) -> Column:
+    """The path in column file_path, as Spark names files, relative to folder."""
+    full = F.url_decode(F.regexp_replace(F.regexp_replace(file_path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), r"\+", "%2B"))
+    return F.substring(full, len(absolute_path(spark, folder)) + 2, 1 << 30)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file, line_no, line): one row per text line of the files at any depth under the folder path.
@@ -23,11 +37,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     in its block after the lines of the file's earlier blocks. Files whose names start with `_` or `.`
     are skipped.
     """
-    root = f"{absolute_path(spark, path)}/"
-    full = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
-                                         r"\+", "%2B"))
     raw = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
-           .select(F.substring(full, len(root) + 1, 1 << 30).alias("file"), F.col("_metadata.file_block_start").alias("block"),
+           .select(_relative(spark, "_metadata.file_path", path).alias("file"), F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
     # Places hold for one reading only, so the lines are written before they are counted.
     raw = write_table(raw, f"{run_dir(spark, 'read_lines')}/lines")
@@ -37,6 +48,41 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(blocks, ["file", "block"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join (path, start, line) rows, which come in the order of their file, to (path, place, text)."""
+    part, place = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths, starts, lines = batch.columns
+        ends = {end for keys in (paths, starts) for end in pc.run_end_encode(keys).run_ends.to_pylist()}
+        found = []
+        for first, last in pairwise(sorted({0, *ends})):
+            if (paths[first].as_py(), starts[first].as_py()) != part:
+                part = paths[first].as_py(), starts[first].as_py()
+                place = part[1]
+            rows = lines[first:last].to_pylist()
+            step = max(1, len(rows) * BLOCK_BYTES // (sum(map(len, rows)) + len(rows)))
+            for k in range(0, len(rows), step):
+                found.append((part[0], place, b"\n".join(rows[k:k + step]) + b"\n"))
+                place += 1
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.int64(), pa.binary()))],
+                                         ["path", "place", "text"])
+
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """(file, place, text): the files that read_lines reads, as blocks of whole lines, each line with its newline.
+
+    place orders the blocks of a file. Lines are joined where they are read, so short lines cost no row each later on.
+    """
+    raw = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+                   F.col("value").cast("binary").alias("line")))
+    # A part of a file has at least a byte for each of its blocks, so places never reach the next part's.
+    blocks = raw.mapInArrow(_join_neighbours, "path string, place bigint, text binary")
+    return blocks.select(_relative(spark, "path", path).alias("file"), "place", F.col("text").cast("string").alias("text"))
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
                    schema: T.StructType | None = None) -> DataFrame:
     """Delimited files at any depth under path, with a header line; quotes honoured, a doubled quote stands for one.

@@ -73,7 +73,12 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_records(lines: DataFrame) -> DataFrame:
     """Typed pages of crawl files whose quoted fields may run over several lines: file, line_no (where the
     record begins) and the 27 page columns. An empty category is null."""
-    typed, _ = ingest(join_quoted_lines(lines))
+    return typed_records(join_quoted_lines(lines))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Typed pages of whole records (file, line_no, line). An empty category is null."""
+    typed, _ = ingest(records)
     return typed.withColumn("alchemy_category", F.nullif("alchemy_category", F.lit("")))
 
 
