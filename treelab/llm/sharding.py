@@ -4,8 +4,9 @@ Balanced label propagation: linked documents start spread evenly over the shards
 round each one looks at how many of its neighbours each shard holds and asks to move where most
 of them are. Moves are granted within quotas: a shard takes in what it has room for, and two
 full shards may swap equally many. In every third round, only shards with room may be asked for, so that
-groups larger than a shard fill the next one. Documents without links then fill each shard up to its exact
-capacity. Neighbours are counted per group of linked documents, never pair by pair.
+groups larger than a shard fill the next one; a round without moves is followed by one of the other
+kind. Documents without links then fill each shard up to its exact capacity. Neighbours are counted per
+group of linked documents, never pair by pair.
 """
 
 from __future__ import annotations
@@ -65,11 +66,12 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     linked_ids = linked.select("row_id")
     state = write_table(line_up(linked, "all", ["row_id"], "at", total)
                         .select("row_id", "link", F.pmod("at", F.lit(shards)).cast("int").alias("shard")), f"{folder}/0")
-    load, idle = _per_shard(state, shards), 0
+    load, idle, only_open = _per_shard(state, shards), 0, False
     for step in range(1, rounds + 1):
         room = [c - n for c, n in zip(capacity, load, strict=True)]
         every = set(range(shards))
-        open_shards = every if step % 3 else {b for b, free in enumerate(room) if free > 0} or every
+        only_open = not only_open if idle else step % 3 == 0
+        open_shards = {b for b, free in enumerate(room) if only_open and free > 0} or every
         near = state.groupBy("link").agg(*[F.count_if(F.col("shard") == b).alias(f"near{b}") for b in range(shards)])
         wishes = write_table(state.join(near, "link").select(
             "row_id", "link", "shard", _preferred([F.col(f"near{b}") for b in range(shards)], open_shards, step).alias("goal")),
